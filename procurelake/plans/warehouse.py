@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from procurelake import sinks
 from procurelake.lake import Lake
 from procurelake.operators import gold, reports
+from procurelake.plans import sql_rules as _s
 
 SILVER_SOURCES = ("registry", "bidders", "orders", "tenders")
 
@@ -158,3 +159,43 @@ def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit(name).alias("source"), "rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+# DuckDB statements of what the jobs above return, over the staged tables.
+
+SILVER_ORDERS_SQL = _s.SILVER_ORDERS
+SILVER_TENDERS_SQL = _s.SILVER_TENDERS
+SILVER_REGISTRY_SQL = _s.SILVER_REGISTRY
+SILVER_BIDDERS_SQL = _s.SILVER_BIDDERS
+GOLD_DIM_COMPANIES_SQL = _s.GOLD_COMPANIES
+GOLD_DIM_BIDDERS_SQL = _s.GOLD_BIDDERS
+GOLD_FACT_TENDERS_SQL = _s.GOLD_TENDERS
+GOLD_FACT_ORDERS_SQL = _s.GOLD_ORDERS
+
+TOP_REGIONS_SQL = f"""SELECT region, count(*) AS empresas FROM ({_s.GOLD_COMPANIES})
+ WHERE region IS NOT NULL AND region <> '' GROUP BY region
+ ORDER BY empresas DESC, region ASC LIMIT 5"""
+
+TOP_STATUSES_SQL = f"""SELECT estado, count(*) AS total FROM ({_s.GOLD_TENDERS})
+ GROUP BY estado ORDER BY total DESC, estado ASC NULLS LAST LIMIT 5"""
+
+NULL_DATES_BY_STATUS_SQL = f"""SELECT estado, count(*) AS total FROM ({_s.GOLD_TENDERS})
+ WHERE FechaCreacion IS NULL GROUP BY estado ORDER BY total DESC, estado ASC NULLS LAST LIMIT 5"""
+
+NULL_KEY_COUNTS_SQL = f"""SELECT 'dim_sii_empresas' AS table_name,
+ count(*) FILTER (WHERE rut IS NULL OR trim(rut) = '') AS null_keys FROM ({_s.CONFORM_COMPANIES})
+ UNION ALL SELECT 'dim_oferentes', count(*) FILTER (WHERE rut_oferente IS NULL OR trim(rut_oferente) = '')
+ FROM ({_s.CONFORM_BIDDERS})"""
+
+OUTLIER_COUNTS_SQL = f"""SELECT 'fact_licitaciones' AS table_name,
+ count(*) FILTER (WHERE MontoEstimado > 10000000000) AS outliers FROM ({_s.GOLD_TENDERS})
+ UNION ALL SELECT 'fact_ordenes_compra', count(*) FILTER (WHERE monto_total > 10000000000)
+ FROM ({_s.GOLD_ORDERS})"""
+
+TENDER_STATUS_BY_REGION_SQL = f"""SELECT region, estado, count(DISTINCT codigo_externo) AS tenders,
+ count(*) AS rows FROM ({_s.GOLD_TENDERS}) GROUP BY region, estado"""
+
+STAGING_ROW_COUNTS_SQL = """SELECT 'order_lines' AS source, count(*) AS rows FROM order_lines
+ UNION ALL SELECT 'tender_lines', count(*) FROM tender_lines
+ UNION ALL SELECT 'registry_rows', count(*) FROM registry_rows
+ UNION ALL SELECT 'bidder_packed', count(*) FROM bidder_packed"""
