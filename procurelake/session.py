@@ -70,3 +70,37 @@ def lake_root(spark: SparkSession, source_dir: str) -> str:
     """Per-source lake folder: runs over different inputs never mix."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
     return f"{shared_root(spark)}/lake-{tag}"
+
+
+SHIP_CONF = "spark.procurelake.shipPackage"
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python tasks.
+
+    Jobs that run Python on executors (probing and parsing raw files) need
+    the package there. Where it is installed on the cluster, set
+    ``spark.procurelake.shipPackage=false``; otherwise it is zipped once per
+    application and added with ``addPyFile``, which Spark distributes to
+    every executor.
+    """
+    if (_conf(spark, SHIP_CONF) or "true").lower() == "false":
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    folder = tempfile.mkdtemp(prefix="procurelake-pyfiles-")
+    archive = os.path.join(folder, "procurelake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
