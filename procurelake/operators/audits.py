@@ -13,36 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from procurelake.functions.dates import parse_date
-from procurelake.functions.numbers import parse_amount
 from procurelake.functions.regions import lookup_region, region_key, standardize_upper
-from procurelake.functions.rut import (
-    expected_dv, format_rut, is_valid_rut, rut_body, rut_dv, rut_join_key,
-)
-from procurelake.functions.text import NULL_TOKENS, clean, null_token
+from procurelake.functions.rut import expected_dv, format_rut, is_valid_rut, rut_join_key
+from procurelake.functions.text import NULL_TOKENS, null_token
+from procurelake.functions.typing import ident, sql_string, type_table
 
 
-def _rows_from_one(agg_row: DataFrame, entries: list[tuple[dict, dict]], schema: str) -> DataFrame:
+def _rows_from_one(agg_row: DataFrame, entries: list[tuple[dict, dict]], schema: str = "") -> DataFrame:
     """Turn a one-row aggregate into one row per entry.
 
-    Each entry is (literal fields, {output field: aggregate column name}).
+    Each entry is (literal fields, {output field: aggregate column name});
+    all entries share the same fields. One ``stack`` expression does it.
     """
-    structs = []
+    names = list(entries[0][0]) + list(entries[0][1])
+    values = []
     for literals, measures in entries:
-        fields = [F.lit(v).alias(k) for k, v in literals.items()]
-        fields += [F.col(src).alias(dst) for dst, src in measures.items()]
-        structs.append(F.struct(*fields))
-    return agg_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+        values += [sql_string(str(v)) for v in literals.values()]
+        values += [ident(src) for src in measures.values()]
+    columns = ", ".join(ident(n) for n in names)
+    return agg_row.selectExpr(f"stack({len(entries)}, {', '.join(values)}) AS ({columns})")
 
 
-def parse_audit(df: DataFrame, table_name: str, columns, parser, kind: str) -> DataFrame:
+def parse_audit(df: DataFrame, table_name: str, columns, kind: str) -> DataFrame:
     """Per column: rows, NULL after cleaning, parsed, failed, and the range
     (and, for amounts, the sum) of parsed values."""
     present = [c for c in columns if c in df.columns]
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    outputs = []
     for i, c in enumerate(present):
-        cleaned = clean(F.col(f"`{c}`"))
-        parsed = parser(cleaned)
+        outputs += [(f"c{i}", c, "text"), (f"v{i}", c, kind)]
+    typed = type_table(df, outputs)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, _ in enumerate(present):
+        cleaned, parsed = F.col(f"c{i}"), F.col(f"v{i}")
         aggs += [
             F.count_if(cleaned.isNull()).alias(f"n{i}"),
             F.count_if(parsed.isNotNull()).alias(f"p{i}"),
@@ -52,7 +54,7 @@ def parse_audit(df: DataFrame, table_name: str, columns, parser, kind: str) -> D
         ]
         if kind == "amount":
             aggs.append(F.sum(parsed).alias(f"s{i}"))
-    one = df.agg(*aggs)
+    one = typed.agg(*aggs)
     entries = []
     for i, c in enumerate(present):
         measures = {"rows": "rows", "null_in": f"n{i}", "parsed": f"p{i}", "failed": f"f{i}"}
@@ -65,27 +67,27 @@ def parse_audit(df: DataFrame, table_name: str, columns, parser, kind: str) -> D
 
 
 def date_audit(df: DataFrame, table_name: str, columns) -> DataFrame:
-    return parse_audit(df, table_name, columns, parse_date, "date")
+    return parse_audit(df, table_name, columns, "date")
 
 
 def amount_audit(df: DataFrame, table_name: str, columns) -> DataFrame:
-    return parse_audit(df, table_name, columns, parse_amount, "amount")
+    return parse_audit(df, table_name, columns, "amount")
 
 
 def null_token_audit(df: DataFrame, table_name: str) -> DataFrame:
     """Per string column and null token: values that cleaning turns into
     NULL through that token (input NULLs are not counted)."""
     string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    tokens = df.select(*[null_token(F.col(f"`{c}`")).alias(f"k{i}") for i, c in enumerate(string_cols)])
     aggs = [F.lit(0).alias("_none")]
     entries = []
     for i, c in enumerate(string_cols):
-        tok = null_token(F.col(f"`{c}`"))
         for j, token in enumerate(NULL_TOKENS):
             name = f"t{i}_{j}"
-            aggs.append(F.count_if(tok == F.lit(token)).alias(name))
+            aggs.append(F.count_if(F.col(f"k{i}") == F.lit(token)).alias(name))
             entries.append(({"table_name": table_name, "column_name": c, "token": token},
                             {"hits": name}))
-    one = df.agg(*aggs)
+    one = tokens.agg(*aggs)
     return _rows_from_one(one, entries, "").filter(F.col("hits") > 0)
 
 
@@ -98,28 +100,31 @@ def rut_spellings(sources: list[Column | DataFrame]) -> DataFrame:
     return union.distinct()
 
 
+def _with_rut_parts(df: DataFrame, column: str) -> DataFrame:
+    return type_table(df, [(column, column, "keep"), ("body", column, "rut_body"),
+                           ("dv", column, "rut_dv")])
+
+
 def rut_parse(spellings: DataFrame) -> DataFrame:
     """Body, check character, formatted text, validity and join key of
     each raw spelling."""
-    raw = F.col("raw")
-    body, dv = rut_body(raw), rut_dv(raw)
-    return spellings.select(
-        raw.alias("raw"),
-        body.alias("body"),
-        dv.alias("dv"),
+    parts = _with_rut_parts(spellings, "raw")
+    body, dv = F.col("body"), F.col("dv")
+    return parts.select(
+        "raw", "body", "dv",
         format_rut(body, dv).alias("formatted"),
         is_valid_rut(body, dv).alias("valid"),
-        rut_join_key(raw).alias("join_key"),
+        rut_join_key(F.col("raw")).alias("join_key"),
     )
 
 
 def rut_check_audit(df: DataFrame, column: str, source: str) -> DataFrame:
     """Rows, blank or unparseable, valid and invalid tax ids of a column."""
-    raw = F.col(f"`{column}`")
-    body, dv = rut_body(raw), rut_dv(raw)
+    parts = _with_rut_parts(df.select(column), column)
+    body, dv = F.col("body"), F.col("dv")
     usable = body.isNotNull() & dv.isNotNull()
     valid = is_valid_rut(body, dv)
-    return df.agg(
+    return parts.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~usable).alias("blank"),
         F.count_if(usable & valid).alias("valid"),

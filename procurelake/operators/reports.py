@@ -105,3 +105,17 @@ def tender_status_by_region(fact_tenders: DataFrame) -> DataFrame:
         F.countDistinct("codigo_externo").alias("tenders"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def amount_anomalies(fact_tenders: DataFrame, fact_orders: DataFrame,
+                     cap: float = OUTLIER_CAP) -> DataFrame:
+    """Rows of either fact whose amount is above ``cap``: the fact, the
+    row's key, the amount column and value, and the amount in caps."""
+    def flagged(df: DataFrame, table: str, key: str, amount: str) -> DataFrame:
+        a = F.col(amount)
+        return df.filter(a > F.lit(cap)).select(
+            F.lit(table).alias("table_name"), F.col(key).alias("record_key"),
+            F.lit(amount).alias("amount_column"), a.alias("amount"),
+            (a / F.lit(cap)).alias("times_cap"))
+    return flagged(fact_tenders, "fact_licitaciones", "codigo_externo", "MontoEstimado").unionByName(
+        flagged(fact_orders, "fact_ordenes_compra", "id_oc", "monto_total"))

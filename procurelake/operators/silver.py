@@ -15,14 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from procurelake.functions.dates import parse_date
-from procurelake.functions.numbers import parse_amount, parse_integer, parse_plain_long
-from procurelake.functions.rut import rut_body, rut_dv
-from procurelake.functions.text import clean
+from procurelake.functions.typing import type_table
 
 BIDDER_FIELDS = (
     "id_licitacion", "rut_raw", "razon_social", "region_empresa", "comuna_empresa",
@@ -85,40 +82,48 @@ REGISTRY = SilverSpec(
 SPECS = {s.name: s for s in (REGISTRY, BIDDERS, ORDERS, TENDERS)}
 
 
-def _typed(spec: SilverSpec, name: str, dtype) -> Column:
-    c = F.col(f"`{name}`")
-    if name in spec.dates:
-        return parse_date(clean(c)).alias(name)
-    if name in spec.amounts:
-        return parse_amount(clean(c)).alias(name)
-    if name in spec.integers:
-        return parse_integer(c).alias(name)
-    if isinstance(dtype, StringType):
-        return clean(c).alias(name)
-    return c.alias(name)
+_RULE_KINDS = {"plain_long": "plain_long", "integer": "integer", "clean": "text"}
 
 
-_RULES = {
-    "plain_long": parse_plain_long,
-    "integer": parse_integer,
-    "clean": clean,
-}
+def typing_outputs(df: DataFrame, spec: SilverSpec) -> list[tuple[str, str, str]]:
+    """(output, source, kind) for every silver column of ``df`` under ``spec``."""
+    outputs = []
+    for f in df.schema.fields:
+        if f.name in spec.dates:
+            kind = "date"
+        elif f.name in spec.amounts:
+            kind = "amount"
+        elif f.name in spec.integers:
+            kind = "integer"
+        elif isinstance(f.dataType, StringType):
+            kind = "text"
+        else:
+            kind = "keep"
+        outputs.append((f.name, f.name, kind))
+    present = set(df.columns)
+    for rut, prefix in spec.ruts:
+        if rut in present:
+            outputs += [(f"{prefix}_cuerpo", rut, "rut_body"), (f"{prefix}_dv", rut, "rut_dv")]
+    return outputs
 
 
 def apply_spec(df: DataFrame, spec: SilverSpec) -> DataFrame:
-    """Type a staged table with one projection."""
+    """Type a staged table: every column cleaned or parsed, tax-id parts and
+    derived columns appended; a few narrow projections, no shuffle."""
     present = set(df.columns)
-    cols = [_typed(spec, f.name, f.dataType) for f in df.schema.fields]
-    for rut, prefix in spec.ruts:
-        if rut in present:
-            raw = F.col(f"`{rut}`")
-            cols += [rut_body(raw).alias(f"{prefix}_cuerpo"), rut_dv(raw).alias(f"{prefix}_dv")]
+    outputs = typing_outputs(df, spec)
+    missing = []
     for new, source, rule in spec.derived:
         if source in present:
-            cols.append(_RULES[rule](F.col(f"`{source}`")).alias(new))
+            outputs.append((new, source, _RULE_KINDS[rule]))
         else:
-            cols.append(F.lit(None).cast("long" if rule != "clean" else "string").alias(new))
-    return df.select(*cols)
+            missing.append(F.lit(None).cast("long" if rule != "clean" else "string").alias(new))
+    typed = type_table(df, outputs)
+    if missing:
+        order = [name for name, _, _ in outputs] + [spec_name for spec_name, _, _ in spec.derived
+                                                    if spec_name not in {o[0] for o in outputs}]
+        typed = typed.select("*", *missing).select(*[F.col(f"`{c}`") for c in order])
+    return typed
 
 
 def silver_orders(order_lines: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from procurelake import sinks
 from procurelake.lake import Lake
-from procurelake.operators import analytics, registry, sampling, silver
+from procurelake.operators import analytics, entities, registry, reports, sampling, silver
 from procurelake.plans import sql_rules as _s
+from procurelake.session import shared_root
 
 
 def order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,6 +116,26 @@ def bidder_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01,
     return sample.drop("_row_id")
 
 
+def supplier_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier tax ids grouped into entities linked by shared company names."""
+    shared_root(spark)  # makes sure a checkpoint folder is set
+    lake = Lake.open(spark, source_dir)
+    edges = entities.name_edges([
+        lake.silver_tenders().select("RutProveedor_cuerpo", "NombreProveedor"),
+        lake.silver_orders().select("RutSucursal_cuerpo", "NombreProveedor"),
+        lake.silver_bidders().select("rut_cuerpo", "razon_social"),
+    ])
+    return entities.resolve_entities(edges)
+
+
+def amount_anomaly_detection(spark: SparkSession, source_dir: str,
+                             cap: float = reports.OUTLIER_CAP) -> DataFrame:
+    """Fact rows whose amount is beyond the outlier cap, one row per flagged
+    row: which fact, its key, the amount and how many times the cap it is."""
+    lake = Lake.open(spark, source_dir)
+    return reports.amount_anomalies(lake.fact_tenders(), lake.fact_orders(), cap)
+
+
 # DuckDB statements of what the jobs above return, over the staged tables.
 ORDER_HEADERS_SQL = f"""
 WITH f AS ({_s.GOLD_ORDERS}),
@@ -231,3 +252,11 @@ COMPANY_CURRENT_STATE_SQL = f"""SELECT rut_cuerpo, best.rut_dv AS rut_dv, best.a
    'h4': region IS NOT NULL, 'region': region,
    'h5': actividad_economica IS NOT NULL, 'actividad_economica': actividad_economica}}) AS best
  FROM ({_s.SILVER_REGISTRY}) WHERE rut_cuerpo IS NOT NULL GROUP BY rut_cuerpo)"""
+
+AMOUNT_ANOMALY_DETECTION_SQL = f"""
+SELECT 'fact_licitaciones' AS table_name, codigo_externo AS record_key, 'MontoEstimado' AS amount_column,
+ MontoEstimado AS amount, MontoEstimado / 10000000000 AS times_cap
+ FROM ({_s.GOLD_TENDERS}) WHERE MontoEstimado > 10000000000
+UNION ALL
+SELECT 'fact_ordenes_compra', id_oc, 'monto_total', monto_total, monto_total / 10000000000
+ FROM ({_s.GOLD_ORDERS}) WHERE monto_total > 10000000000"""

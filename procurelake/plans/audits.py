@@ -142,16 +142,14 @@ REGISTRY_CHECK_DIGIT_AUDIT_SQL = f"""SELECT count(*) AS rows,
 def _audit_sql(table_sql: str, table_name: str, columns, parser, kind: str) -> str:
     parts = []
     for c in columns:
-        cleaned = _s.clean(_s.q(c))
-        parsed = f"({parser(_s.q('_c'))})"
-        extra = (f", min({parsed}) AS min_value, max({parsed}) AS max_value, sum({parsed}) AS sum_value"
-                 if kind == "amount" else f", min({parsed}) AS min_ts, max({parsed}) AS max_ts")
+        extra = (", min(_p) AS min_value, max(_p) AS max_value, sum(_p) AS sum_value"
+                 if kind == "amount" else ", min(_p) AS min_ts, max(_p) AS max_ts")
         parts.append(
             f"SELECT '{table_name}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
             f"count(*) FILTER (WHERE _c IS NULL) AS null_in, "
-            f"count(*) FILTER (WHERE {parsed} IS NOT NULL) AS parsed, "
-            f"count(*) FILTER (WHERE _c IS NOT NULL AND {parsed} IS NULL) AS failed{extra} "
-            f"FROM (SELECT {cleaned} AS _c FROM {table_sql})")
+            f"count(*) FILTER (WHERE _p IS NOT NULL) AS parsed, "
+            f"count(*) FILTER (WHERE _c IS NOT NULL AND _p IS NULL) AS failed{extra} "
+            f"FROM (SELECT _c, {parser('_c')} AS _p FROM (SELECT {_s.clean(_s.q(c))} AS _c FROM {table_sql}))")
     return " UNION ALL ".join(parts)
 
 

@@ -42,14 +42,14 @@ _DMY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
 
 
-def _ts(t: str, pattern: str, y: int, m: int, d: int, time: bool) -> str:
-    def g(i):
-        return f"regexp_extract({t}, '{pattern}', {i})"
-    day = (f"try_cast(lpad({g(y)}, 4, '0') || '-' || lpad({g(m)}, 2, '0') || '-' || "
-           f"lpad({g(d)}, 2, '0') AS DATE)")
+def _ts(t: str, pattern: str, y: str, m: str, d: str, time: bool) -> str:
+    names = "['a', 'b', 'c', 'h', 'mi', 's', 'f']" if time else "['a', 'b', 'c']"
+    g = f"regexp_extract({t}, '{pattern}', {names})"
+    day = (f"try_cast(lpad({g}.{y}, 4, '0') || '-' || lpad({g}.{m}, 2, '0') || '-' || "
+           f"lpad({g}.{d}, 2, '0') AS DATE)")
     if not time:
         return f"CAST({day} AS TIMESTAMP)"
-    h, mi, s, f = g(4), g(5), g(6), g(7)
+    h, mi, s, f = f"{g}.h", f"{g}.mi", f"{g}.s", f"{g}.f"
     micros = (f"(CASE WHEN {h} = '' THEN 0 ELSE CAST({h} AS BIGINT) * 3600000000 "
               f"+ CAST({mi} AS BIGINT) * 60000000 + CAST({s} AS BIGINT) * 1000000 "
               f"+ CAST(rpad(CASE WHEN {f} = '' THEN '0' ELSE {f} END, 6, '0') AS BIGINT) END)")
@@ -60,10 +60,10 @@ def _ts(t: str, pattern: str, y: int, m: int, d: int, time: bool) -> str:
 def parse_date(x: str) -> str:
     t = strip(x)
     return (
-        f"(CASE WHEN regexp_full_match({t}, '{_ISO}') THEN {_ts(t, _ISO, 1, 2, 3, True)} "
-        f"WHEN regexp_full_match({t}, '{_DMY_DASH}') THEN {_ts(t, _DMY_DASH, 3, 2, 1, False)} "
-        f"WHEN regexp_full_match({t}, '{_DMY_SLASH}') THEN {_ts(t, _DMY_SLASH, 3, 2, 1, False)} "
-        f"WHEN regexp_full_match({t}, '{_YMD_SLASH}') THEN {_ts(t, _YMD_SLASH, 1, 2, 3, False)} END)"
+        f"(CASE WHEN regexp_full_match({t}, '{_ISO}') THEN {_ts(t, _ISO, 'a', 'b', 'c', True)} "
+        f"WHEN regexp_full_match({t}, '{_DMY_DASH}') THEN {_ts(t, _DMY_DASH, 'c', 'b', 'a', False)} "
+        f"WHEN regexp_full_match({t}, '{_DMY_SLASH}') THEN {_ts(t, _DMY_SLASH, 'c', 'b', 'a', False)} "
+        f"WHEN regexp_full_match({t}, '{_YMD_SLASH}') THEN {_ts(t, _YMD_SLASH, 'a', 'b', 'c', False)} END)"
     )
 
 
