@@ -1,10 +1,17 @@
 """The lake: where each layer of a deployment lives.
 
 A ``Lake`` names the folders of one deployment (staging, silver, gold,
-refined, reports, state) and builds every layer lazily from the staged
-source tables: each accessor returns a DataFrame plan, not data, so a job
-that only needs two columns of the order fact reads only what those two
-columns need. Nothing is cached or collected here.
+refined, reports, state) and hands out each layer as a DataFrame:
+
+* when the layer's folder holds a complete write (its commit marker is
+  present), readers get that typed Parquet, so a report over the order
+  fact scans only the columns it needs and never re-types raw text;
+* otherwise the layer is derived lazily from the layer below it, back to
+  the staged source tables.
+
+Jobs that write a layer use the ``*_from_staged`` / ``derive_*`` forms, so
+they never read the folder they are replacing. Nothing is cached or
+collected here.
 """
 
 from __future__ import annotations
@@ -13,10 +20,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from procurelake import sinks
 from procurelake.operators import gold, silver
 from procurelake.session import lake_root
 from procurelake.sources import tables
 
+SILVER_SOURCES = ("registry", "bidders", "orders", "tenders")
+GOLD_FOLDERS = {
+    "companies": "dim_sii_empresas",
+    "bidders": "dim_oferentes",
+    "tenders": "fact_licitaciones",
+    "orders": "fact_ordenes_compra",
+}
+
 
 @dataclass
 class Lake:
@@ -31,6 +47,12 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def _published(self, *parts: str) -> DataFrame | None:
+        path = self.path(*parts)
+        if sinks.is_complete(self.spark, path):
+            return self.spark.read.parquet(path)
+        return None
+
     # staged sources -------------------------------------------------------
     def staged(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.source_dir, name)
@@ -39,38 +61,70 @@ class Lake:
         return silver.unpack_bidders(self.staged("bidder_packed"))
 
     # silver ---------------------------------------------------------------
+    def silver_from_staged(self, source: str) -> DataFrame:
+        """Silver table typed from the staged source (never read from disk)."""
+        if source == "registry":
+            return silver.silver_registry(self.staged("registry_rows"))
+        if source == "bidders":
+            return silver.silver_bidders(self.bidders_unpacked())
+        if source == "orders":
+            return silver.silver_orders(self.staged("order_lines"))
+        if source == "tenders":
+            return silver.silver_tenders(self.staged("tender_lines"))
+        raise ValueError(f"unknown silver source {source!r}")
+
+    def silver(self, source: str) -> DataFrame:
+        """Silver table: the written one when complete, else derived."""
+        written = self._published("silver", source)
+        return written if written is not None else self.silver_from_staged(source)
+
     def silver_orders(self) -> DataFrame:
-        return silver.silver_orders(self.staged("order_lines"))
+        return self.silver("orders")
 
     def silver_tenders(self) -> DataFrame:
-        return silver.silver_tenders(self.staged("tender_lines"))
+        return self.silver("tenders")
 
     def silver_registry(self) -> DataFrame:
-        return silver.silver_registry(self.staged("registry_rows"))
+        return self.silver("registry")
 
     def silver_bidders(self) -> DataFrame:
-        return silver.silver_bidders(self.bidders_unpacked())
-
-    def silver(self, source: str) -> DataFrame:
-        return {
-            "registry": self.silver_registry,
-            "bidders": self.silver_bidders,
-            "orders": self.silver_orders,
-            "tenders": self.silver_tenders,
-        }[source]()
+        return self.silver("bidders")
 
     # gold -----------------------------------------------------------------
+    def derive_gold(self, table: str) -> DataFrame:
+        """Gold table conformed from the silver layer (never read from its
+        own folder)."""
+        if table == "calendar":
+            return gold.dim_calendar(self.spark)
+        if table == "companies":
+            return gold.dim_companies(self.silver("registry"))
+        if table == "bidders":
+            return gold.dim_bidders(self.silver("bidders"))
+        if table == "tenders":
+            return gold.fact_tenders(self.silver("tenders"))
+        if table == "orders":
+            return gold.fact_orders(self.silver("orders"))
+        raise ValueError(f"unknown gold table {table!r}")
+
+    def gold(self, table: str) -> DataFrame:
+        """Gold table: the published one when complete, else derived."""
+        if table in GOLD_FOLDERS:
+            written = self._published("gold", GOLD_FOLDERS[table])
+            if written is not None:
+                return written
+        return self.derive_gold(table)
+
     def dim_calendar(self) -> DataFrame:
         return gold.dim_calendar(self.spark)
 
     def dim_companies(self) -> DataFrame:
-        return gold.dim_companies(self.silver_registry())
+        return self.gold("companies")
 
     def dim_bidders(self) -> DataFrame:
-        return gold.dim_bidders(self.silver_bidders())
+        return self.gold("bidders")
 
     def fact_tenders(self) -> DataFrame:
-        return gold.fact_tenders(self.silver_tenders())
+        return self.gold("tenders")
 
     def fact_orders(self) -> DataFrame:
-        return gold.fact_orders(self.silver_orders())
+        return self.gold("orders")

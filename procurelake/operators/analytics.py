@@ -97,8 +97,7 @@ def orders_by_month(fact_orders: DataFrame, dim_calendar: DataFrame) -> DataFram
     lines = fact_orders.filter(F.col("FechaCreacion").isNotNull()).select(
         "id_oc", F.to_date("FechaCreacion").alias("fecha"))
     cal = F.broadcast(dim_calendar.select("fecha", "anno", "mes", "nombre_mes", "es_dia_laboral"))
-    return lines.join(cal, "fecha").groupBy("anno", "mes").agg(
-        F.first("nombre_mes").alias("nombre_mes"),
+    return lines.join(cal, "fecha").groupBy("anno", "mes", "nombre_mes").agg(
         F.countDistinct("id_oc").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("es_dia_laboral") == 1).alias("working_day_lines"),

@@ -5,6 +5,7 @@ Parquet."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from procurelake.sources import landing
 
 # Header width of the tender exports handled here (105 in the full exports).
 TENDER_COLUMNS = 13
+# Staged tables written at the same time.
+STAGING_WRITERS = 8
 
 
 def _landing(spark: SparkSession, source_dir: str) -> tuple[Lake, DataFrame]:
@@ -83,7 +86,7 @@ def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None
 
     headers = records.filter(F.col("row_index") == landing.HEADER_ROW).select(
         "path", "file_id", "fields").join(ok.select("path", "dataset", "output_name"), "path")
-    for row in headers.collect():
+    def write_one(row) -> None:
         names = list(row["fields"])
         data = records.filter((F.col("file_id") == row["file_id"]) & (F.col("row_index") >= 0))
         staged = data.select(
@@ -93,6 +96,11 @@ def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None
         sinks.write_parquet(staged, lake.path("staging", row["dataset"], row["output_name"]),
                             compression="zstd")
 
+    # One small header row per staged file; the tables are written by
+    # concurrent Spark jobs, each reading only its file's partition.
+    with ThreadPoolExecutor(max_workers=STAGING_WRITERS) as pool:
+        list(pool.map(write_one, headers.collect()))
+
     counts = records.groupBy("path").agg(
         F.count_if(F.col("row_index") >= 0).alias("rows"),
         F.max(F.when(F.col("row_index") == landing.HEADER_ROW, F.size("fields"))).alias("width"),

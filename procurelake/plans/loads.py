@@ -74,7 +74,7 @@ def build_silver(lake: Lake, force: bool = False) -> None:
     for source in SILVER_OUTPUTS:
         path = lake.path("silver", source)
         if force or output_status(lake.spark, path)[0] != "OK":
-            sinks.write_parquet(lake.silver(source), path)
+            sinks.write_parquet(lake.silver_from_staged(source), path)
 
 
 def silver_build_resumable(spark: SparkSession, source_dir: str, force: bool = False) -> DataFrame:

@@ -31,7 +31,8 @@ GOLD_TABLES = {
 
 def write_silver(lake: Lake, source: str) -> DataFrame:
     """Write one silver table as snappy Parquet and return it."""
-    return sinks.write_and_read(lake.spark, lake.silver(source), lake.path("silver", source))
+    return sinks.write_and_read(lake.spark, lake.silver_from_staged(source),
+                                lake.path("silver", source))
 
 
 def silver_registry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,19 +55,9 @@ def silver_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_silver(Lake.open(spark, source_dir), "tenders")
 
 
-def _gold_builders(lake: Lake):
-    return {
-        "calendar": lake.dim_calendar,
-        "companies": lake.dim_companies,
-        "bidders": lake.dim_bidders,
-        "tenders": lake.fact_tenders,
-        "orders": lake.fact_orders,
-    }
-
-
 def publish_gold(lake: Lake, table: str, built: DataFrame | None = None) -> DataFrame:
     """Publish one gold table, replacing any earlier one."""
-    df = built if built is not None else _gold_builders(lake)[table]()
+    df = built if built is not None else lake.derive_gold(table)
     return sinks.publish_table(lake.spark, df, GOLD_TABLES[table], lake.path("gold", GOLD_TABLES[table]))
 
 
@@ -96,13 +87,20 @@ def gold_dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, source_dir: str, force: bool = False) -> DataFrame:
-    """Publish the five gold tables and report each one's rows.
-
-    A table whose folder holds a complete earlier write is re-registered
-    instead of rebuilt, unless ``force``; the order fact is always rebuilt.
-    Counts come from the published files.
+    """Publish the five gold tables from the silver layer and report rows.
+
+    The silver tables are materialized first (complete ones are kept), so
+    each gold table is a projection over typed Parquet instead of a fresh
+    typing pass over the staged text. A gold table whose folder holds a
+    complete earlier write is re-registered instead of rebuilt, unless
+    ``force``; the order fact is always rebuilt. Counts come from the
+    published files' metadata.
     """
+    from procurelake.plans.loads import build_silver
+
     lake = Lake.open(spark, source_dir)
+    build_silver(lake, force)
+
     rows = []
     for table, name in GOLD_TABLES.items():
         path = lake.path("gold", name)
