@@ -172,3 +172,17 @@ def silver_bidders(bidders: DataFrame) -> DataFrame:
     """Typed bidder rows (from ``unpack_bidders``): cleaned text, three dates,
     two amounts, competitor count, then ``rut_cuerpo`` and ``rut_dv``."""
     return apply_spec(bidders, BIDDERS)
+
+
+def unpack_packed_column(df: DataFrame) -> DataFrame:
+    """Repair a comma file that was staged with ``;``: its first column's
+    name is the comma header and its values are comma lines. Field names
+    come from the header; other columns are kept."""
+    packed = df.columns[0]
+    names = [n.strip() for n in packed.split(",")]
+    ddl = ", ".join(f"`{n}` string" for n in names)
+    options = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    parsed = F.from_csv(F.col(f"`{packed}`"), ddl, options).alias("_fields")
+    others = [c for c in df.columns[1:]]
+    return df.select(parsed, *[F.col(f"`{c}`") for c in others]).select(
+        *[F.col("_fields").getField(n).alias(n) for n in names], *[F.col(f"`{c}`") for c in others])
