@@ -40,7 +40,12 @@ def rows_of(pdf: pd.DataFrame):
 
 def assert_same(spark_df, duck_rel, check_columns=True):
     left = spark_df.toPandas()
-    right = duck_rel.df() if hasattr(duck_rel, "df") else duck_rel
+    if hasattr(duck_rel, "toPandas"):
+        right = duck_rel.toPandas()
+    elif hasattr(duck_rel, "df"):
+        right = duck_rel.df()
+    else:
+        right = duck_rel
     if check_columns:
         assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     a, b = rows_of(left), rows_of(right)
