@@ -50,7 +50,8 @@ def clean(c: str | Column) -> Column:
     mean "missing".
     """
     s = strip(c)
-    return F.when(~F.upper(s).isin(*NULL_TOKENS), s)
+    is_token = (F.length(s) <= max(len(t) for t in NULL_TOKENS)) & F.upper(s).isin(*NULL_TOKENS)
+    return F.when(~is_token, s)
 
 
 def registry_na(c: str | Column) -> Column:

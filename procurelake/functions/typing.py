@@ -48,9 +48,21 @@ _WS = sql_string(WHITESPACE)
 _TOKENS = ", ".join(sql_string(t) for t in NULL_TOKENS)
 
 
+_LONGEST_TOKEN = max(len(t) for t in NULL_TOKENS)
+
+
 def clean_sql(x: str) -> str:
+    # Only short values can be null tokens, so most values skip upper().
+    s = f"btrim({x}, {_WS})"
+    return (f"CASE WHEN length({s}) <= {_LONGEST_TOKEN} AND upper({s}) IN ({_TOKENS}) "
+            f"THEN NULL ELSE {s} END")
+
+
+def null_token_sql(x: str) -> str:
+    """The upper-cased null token a value matches after stripping, else NULL."""
     s = f"btrim({x}, {_WS})"
-    return f"CASE WHEN upper({s}) IN ({_TOKENS}) THEN NULL ELSE {s} END"
+    return (f"CASE WHEN length({s}) <= {_LONGEST_TOKEN} AND upper({s}) IN ({_TOKENS}) "
+            f"THEN upper({s}) END")
 
 
 def _date_canonical(v: str) -> str:

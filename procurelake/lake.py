@@ -34,6 +34,15 @@ GOLD_FOLDERS = {
 }
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer
+    partitions than that; otherwise return it unchanged (no shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Lake:
     spark: SparkSession
@@ -57,20 +66,26 @@ class Lake:
     def staged(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.source_dir, name)
 
+    def staged_for_typing(self, name: str) -> DataFrame:
+        """A staged table about to be typed, spread over the session's cores
+        when it arrives in fewer splits (a few small files). Large inputs
+        already have more splits than cores and are left as they are."""
+        return spread_small(self.staged(name))
+
     def bidders_unpacked(self) -> DataFrame:
-        return silver.unpack_bidders(self.staged("bidder_packed"))
+        return silver.unpack_bidders(self.staged_for_typing("bidder_packed"))
 
     # silver ---------------------------------------------------------------
     def silver_from_staged(self, source: str) -> DataFrame:
         """Silver table typed from the staged source (never read from disk)."""
         if source == "registry":
-            return silver.silver_registry(self.staged("registry_rows"))
+            return silver.silver_registry(self.staged_for_typing("registry_rows"))
         if source == "bidders":
             return silver.silver_bidders(self.bidders_unpacked())
         if source == "orders":
-            return silver.silver_orders(self.staged("order_lines"))
+            return silver.silver_orders(self.staged_for_typing("order_lines"))
         if source == "tenders":
-            return silver.silver_tenders(self.staged("tender_lines"))
+            return silver.silver_tenders(self.staged_for_typing("tender_lines"))
         raise ValueError(f"unknown silver source {source!r}")
 
     def silver(self, source: str) -> DataFrame:

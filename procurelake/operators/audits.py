@@ -15,8 +15,7 @@ from pyspark.sql.types import StringType
 
 from procurelake.functions.regions import lookup_region, region_key, standardize_upper
 from procurelake.functions.rut import expected_dv, format_rut, is_valid_rut, rut_join_key
-from procurelake.functions.text import NULL_TOKENS, null_token
-from procurelake.functions.typing import ident, sql_string, type_table
+from procurelake.functions.typing import ident, null_token_sql, sql_string, type_table
 
 
 def _rows_from_one(agg_row: DataFrame, entries: list[tuple[dict, dict]], schema: str = "") -> DataFrame:
@@ -76,19 +75,18 @@ def amount_audit(df: DataFrame, table_name: str, columns) -> DataFrame:
 
 def null_token_audit(df: DataFrame, table_name: str) -> DataFrame:
     """Per string column and null token: values that cleaning turns into
-    NULL through that token (input NULLs are not counted)."""
+    NULL through that token (input NULLs are not counted).
+
+    Each row is unpivoted to (column, token) pairs and the pairs without a
+    token are dropped in the same pipelined stage, so only hits reach the
+    small grouped count that follows (partial inside each task).
+    """
     string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    tokens = df.select(*[null_token(F.col(f"`{c}`")).alias(f"k{i}") for i, c in enumerate(string_cols)])
-    aggs = [F.lit(0).alias("_none")]
-    entries = []
-    for i, c in enumerate(string_cols):
-        for j, token in enumerate(NULL_TOKENS):
-            name = f"t{i}_{j}"
-            aggs.append(F.count_if(F.col(f"k{i}") == F.lit(token)).alias(name))
-            entries.append(({"table_name": table_name, "column_name": c, "token": token},
-                            {"hits": name}))
-    one = tokens.agg(*aggs)
-    return _rows_from_one(one, entries, "").filter(F.col("hits") > 0)
+    pairs = ", ".join(f"{sql_string(c)}, {null_token_sql(ident(c))}" for c in string_cols)
+    hits = (df.selectExpr(f"stack({len(string_cols)}, {pairs}) AS (column_name, token)")
+            .filter(F.col("token").isNotNull())
+            .groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("hits")))
+    return hits.select(F.lit(table_name).alias("table_name"), "column_name", "token", "hits")
 
 
 def rut_spellings(sources: list[Column | DataFrame]) -> DataFrame:

@@ -18,9 +18,13 @@ def fresh(spark, folder):
 
 
 def test_silver_typing_is_one_stage_without_python(spark, small_dir):
+    from procurelake.operators import silver
     lake = fresh(spark, small_dir)
+    staged = {"registry": lake.staged("registry_rows"),
+              "bidders": silver.unpack_bidders(lake.staged("bidder_packed")),
+              "orders": lake.staged("order_lines"), "tenders": lake.staged("tender_lines")}
     for source in ("registry", "bidders", "orders", "tenders"):
-        plan = plan_of(lake.silver_from_staged(source))
+        plan = plan_of(silver.apply_spec(staged[source], silver.SPECS[source]))
         assert not any(node in plan for node in PYTHON_NODES), source
         assert "Exchange" not in plan, source
         assert "WholeStageCodegen" in plan or "*(" in plan, source
