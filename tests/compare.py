@@ -16,7 +16,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+        # Sums of doubles depend on the order partial sums are merged in, so
+        # floats compare to 12 significant digits.
+        return float(f"{v:.12g}")
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:

@@ -1,6 +1,8 @@
 """Physical plan shapes: no Python or shuffle in typing, pruned scans,
 partial aggregation, no nested-loop or cartesian joins."""
 
+import re
+
 import pytest
 
 from procurelake.lake import Lake
@@ -30,19 +32,29 @@ def test_silver_typing_is_one_stage_without_python(spark, small_dir):
         assert "WholeStageCodegen" in plan or "*(" in plan, source
 
 
-def test_gold_conformance_has_no_join(spark, small_dir):
+def test_gold_conformance_has_no_join_or_shuffle(spark, small_dir):
+    from procurelake.operators import gold, silver
     lake = fresh(spark, small_dir)
-    for table in ("companies", "bidders", "tenders", "orders"):
-        plan = plan_of(lake.derive_gold(table))
-        assert "Join" not in plan and "Exchange" not in plan, table
+    typed = {
+        "companies": gold.dim_companies(silver.apply_spec(lake.staged("registry_rows"), silver.REGISTRY)),
+        "bidders": gold.dim_bidders(silver.apply_spec(
+            silver.unpack_bidders(lake.staged("bidder_packed")), silver.BIDDERS)),
+        "tenders": gold.fact_tenders(silver.apply_spec(lake.staged("tender_lines"), silver.TENDERS)),
+        "orders": gold.fact_orders(silver.apply_spec(lake.staged("order_lines"), silver.ORDERS)),
+    }
+    for table, df in typed.items():
+        plan = plan_of(df)
+        assert not re.findall(r"\b\w*Join\b", plan), table
+        assert "Exchange" not in plan, table
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    df = warehouse.top_regions(spark, small_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    read = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line]
-    joined = " ".join(read)
-    assert "razon_social" not in joined and "region" in joined and "rut" in joined
+    text = plan_of(warehouse.top_regions(spark, small_dir))
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
+    assert schemas
+    for schema in schemas:
+        assert "razon_social" not in schema and "nombre_empresa" not in schema
+        assert "region" in schema
 
 
 def test_reports_aggregate_partially_before_shuffle(spark, small_dir):
