@@ -147,3 +147,21 @@ def test_stage(spark, landing_dir):
     reg = spark.read.parquet(lake.path("staging", "sii", "nomina_1"))
     assert reg.columns[:4] == ["rut", "dv", "razón_social", "región"]
     assert sorted(r["rut"] for r in reg.collect()) == ["50000001", "50000002"]
+
+
+def test_refresh_runs_then_resumes(spark, landing_dir):
+    from procurelake.plans import refresh
+
+    first = {(r["step"], r["object_name"]): r for r in
+             refresh.raw_to_refined_refresh(spark, landing_dir).collect()}
+    assert first[("silver", "orders")]["status"] == "built"
+    # oc_2024-01.csv (3 rows) and oc_2024-02.CSV (1 row); the ZIP twin is superseded.
+    assert first[("silver", "orders")]["rows"] == 4
+    # nomina_1.txt keeps 2 rows (one too long is skipped), nomina_2.txt has 1.
+    assert first[("silver", "registry")]["rows"] == 3
+    again = {(r["step"], r["object_name"]): r for r in
+             refresh.raw_to_refined_refresh(spark, landing_dir).collect()}
+    assert again[("silver", "orders")]["status"] == "kept"
+    assert again[("gold", "fact_ordenes_compra")]["status"] == "built"
+    assert again[("gold", "dim_sii_empresas")]["status"] == "kept"
+    assert {k: r["rows"] for k, r in again.items()} == {k: r["rows"] for k, r in first.items()}
