@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +73,15 @@ def build_silver(lake: Lake, force: bool = False) -> None:
     An output is always written whole with overwrite, never appended to, so
     a stop mid-write leaves no commit marker and the next run rebuilds it.
     """
-    for source in SILVER_OUTPUTS:
-        path = lake.path("silver", source)
-        if force or output_status(lake.spark, path)[0] != "OK":
-            sinks.write_parquet(lake.silver_from_staged(source), path)
+    pending = [source for source in SILVER_OUTPUTS
+               if force or output_status(lake.spark, lake.path("silver", source))[0] != "OK"]
+
+    def write(source: str) -> None:
+        sinks.write_parquet(lake.silver_from_staged(source), lake.path("silver", source))
+
+    # The outputs are independent, so they are written by concurrent jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        list(pool.map(write, pending))
 
 
 def silver_build_resumable(spark: SparkSession, source_dir: str, force: bool = False) -> DataFrame:

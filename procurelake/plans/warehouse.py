@@ -9,6 +9,8 @@ report does not need, down to the Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,13 +103,19 @@ def warehouse_build(spark: SparkSession, source_dir: str, force: bool = False) -
     lake = Lake.open(spark, source_dir)
     build_silver(lake, force)
 
+    to_build = [table for table, name in GOLD_TABLES.items()
+                if force or table == "orders" or not sinks.is_complete(spark, lake.path("gold", name))]
+
+    def write(table: str) -> None:
+        sinks.write_parquet(lake.derive_gold(table), lake.path("gold", GOLD_TABLES[table]))
+
+    # Gold tables are independent: their files are written by concurrent
+    # jobs, then each is registered in the catalog one after another.
+    with ThreadPoolExecutor(max_workers=max(1, len(to_build))) as pool:
+        list(pool.map(write, to_build))
     rows = []
     for table, name in GOLD_TABLES.items():
-        path = lake.path("gold", name)
-        if not force and table != "orders" and sinks.is_complete(spark, path):
-            published = sinks.register_table(spark, name, path)
-        else:
-            published = publish_gold(lake, table)
+        published = sinks.register_table(spark, name, lake.path("gold", name))
         rows.append((name, published.count()))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
