@@ -101,3 +101,29 @@ def alias_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         region_aliases(), "nombre_original string, nombre_estandarizado string"
     )
+
+
+# Alias tables up to this many rows are broadcast; larger ones are joined
+# with a shuffle on the key.
+BROADCAST_ALIAS_ROWS = 100_000
+
+
+def standardize_with_table(df: DataFrame, column: str, aliases: DataFrame,
+                           output: str = "region",
+                           broadcast_rows: int = BROADCAST_ALIAS_ROWS) -> DataFrame:
+    """Standardize ``column`` through an alias table of
+    ``(nombre_original, nombre_estandarizado)`` that may change or grow.
+
+    Keys are the cleaned, upper-cased text; unmatched keys keep their own
+    text. The alias table is reduced to one row per alias first, so the
+    join never multiplies rows. It is broadcast only when its row count is
+    within ``broadcast_rows``; beyond that both sides are shuffled on the key.
+    """
+    one_per_alias = aliases.groupBy(F.col("nombre_original").alias("_alias")).agg(
+        F.min("nombre_estandarizado").alias("_standard"))
+    small = one_per_alias.limit(broadcast_rows + 1).count() <= broadcast_rows
+    right = F.broadcast(one_per_alias) if small else one_per_alias
+    keyed = df.withColumn("_key", region_key(F.col(f"`{column}`")))
+    joined = keyed.join(right, keyed["_key"] == right["_alias"], "left")
+    return joined.withColumn(output, F.coalesce(F.col("_standard"), F.col("_key"))).drop(
+        "_key", "_alias", "_standard")

@@ -171,3 +171,15 @@ SELECT 'dim_proveedores_consolidada' AS object_name, 'table' AS kind, count(*) A
 UNION ALL SELECT 'v_fact_licitaciones_clean', 'view', count(*) FROM ({TENDER_AMOUNT_CLEAN_SQL})
 UNION ALL SELECT 'v_fact_ordenes_compra_clean', 'view', count(*) FROM ({ORDER_AMOUNT_CLEAN_SQL})
 UNION ALL SELECT 'v_fact_licitaciones_dated', 'view', count(*) FROM ({TENDER_DATED_SQL})"""
+
+
+def catalog_counts(spark: SparkSession, name_prefix: str = "") -> DataFrame:
+    """Rows of every table and view in the session catalog whose name starts
+    with ``name_prefix`` (e.g. ``v_`` for the published views). The catalog
+    holds a bounded number of objects; each count is its own Spark job."""
+    rows = []
+    for obj in spark.catalog.listTables():
+        if obj.name.startswith(name_prefix):
+            kind = "view" if obj.tableType in ("VIEW", "TEMPORARY") or obj.isTemporary else "table"
+            rows.append((obj.name, kind, spark.table(f"`{obj.name}`").count()))
+    return spark.createDataFrame(rows, "object_name string, kind string, rows bigint")

@@ -138,3 +138,24 @@ def test_session_root_prefers_checkpoint_dir(spark):
     root = shared_root(spark)
     assert root.endswith("/procurelake")
     assert os.path.basename(os.path.dirname(root)) == "checkpoints"
+
+
+def test_alias_table_join_matches_literal_lookup(spark, sf_dir):
+    from procurelake.functions.regions import alias_table, standardize_region, standardize_with_table
+    lines = Lake.open(spark, sf_dir).staged("order_lines").select("RegionUnidadCompra")
+    expected = lines.select(standardize_region("RegionUnidadCompra").alias("region"))
+    # A repeated alias row must not multiply lines.
+    aliases = alias_table(spark).unionByName(alias_table(spark))
+    for bound in (100, 0):  # broadcast, then the shuffle join beyond the bound
+        got = standardize_with_table(lines, "RegionUnidadCompra", aliases, broadcast_rows=bound)
+        assert_same(got.select("region"), expected)
+
+
+def test_catalog_counts_lists_published_views(spark, sf_dir):
+    from procurelake.plans import refine
+    refine.refine_warehouse(spark, sf_dir)
+    counts = {r["object_name"]: r for r in refine.catalog_counts(spark, "v_").collect()}
+    assert {"v_fact_licitaciones_clean", "v_fact_ordenes_compra_clean",
+            "v_fact_licitaciones_dated"} <= set(counts)
+    assert counts["v_fact_licitaciones_dated"]["kind"] == "view"
+    assert counts["v_fact_licitaciones_dated"]["rows"] == Lake.open(spark, sf_dir).fact_tenders().count()
