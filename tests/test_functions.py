@@ -41,7 +41,7 @@ def test_rut_parts(spark):
         assert tuple(row) == case[1:], case
 
 
-def reference_check_digit(body: int) -> str:
+def brute_force_check_digit(body: int) -> str:
     total, weight = 0, 2
     for ch in reversed(str(body)):
         total += int(ch) * weight
@@ -54,7 +54,7 @@ def test_check_digit_matches_modulo_11(spark):
     bodies = [0, 1, 6, 9, 76063553, 76670811, 11111111, 123456789012345678, 9223372036854775807]
     df = spark.createDataFrame([(b,) for b in bodies], "b long")
     got = [r[0] for r in df.select(rut.expected_dv("b")).collect()]
-    assert got == [reference_check_digit(b) for b in bodies]
+    assert got == [brute_force_check_digit(b) for b in bodies]
 
 
 DATE_CASES = [
