@@ -166,3 +166,46 @@ def test_staged_typing_equals_single_expressions(spark):
         numbers.parse_integer(raw), numbers.parse_plain_long(raw), rut.rut_body(raw),
         rut.rut_dv(raw), text.clean(raw)).collect()
     assert [tuple(r) for r in staged] == [tuple(r) for r in single]
+
+
+def test_legacy_rules_reproduce_the_original_outputs(spark):
+    from procurelake.functions import legacy
+
+    bodies = spark.createDataFrame([(76063553, "7"), (76670811, "0"), (6, "K"), (11111111, "1")],
+                                   "b long, dv string")
+    got = bodies.select(legacy.expected_dv_left_to_right("b"),
+                        legacy.is_valid_rut_left_to_right("b", "dv")).collect()
+    assert [tuple(r) for r in got] == [("9", False), ("2", False), ("K", True), ("1", True)]
+
+    amounts = [("596061,6", 5960616.0), ("17,5", 175.0), ("0,529", 529.0), ("6e+05", 605.0),
+               ("NA", None), ("-", None), ("1-2", None), ("", None), ("$ 1.234.567", None),
+               ("1.234,56", 1.23456), ("1.234", 1.234), ("-12.5", -12.5)]
+    got = one_column(spark, [a for a, _ in amounts], legacy.parse_amount_digits)
+    for (raw, want), have in zip(amounts, got):
+        assert (have is None) == (want is None), raw
+        if want is not None:
+            assert have == pytest.approx(want), raw
+
+    ints = [("1.234", 1234), ("-5", 5), ("abc", None), ("12.0", 120)]
+    assert one_column(spark, [i for i, _ in ints], legacy.parse_integer_digits) == [w for _, w in ints]
+
+    dates_ = [("2024-01-05 10:00:00", None), ("2024-01-05T10:00:00", dt.datetime(2024, 1, 5, 10)),
+              ("05/01/2024", dt.datetime(2024, 1, 5))]
+    assert one_column(spark, [d for d, _ in dates_], legacy.parse_date_without_space_times) == [
+        w for _, w in dates_]
+
+
+def test_legacy_region_rows_duplicate_canonical_names(spark):
+    from procurelake.functions import legacy
+
+    df = spark.createDataFrame([(1, "METROPOLITANA"), (2, "Tarapaca"), (3, "rm"),
+                                (4, "ARICA Y PARINACOTA"), (5, "Valparaíso"), (6, None)],
+                               "id int, raw string")
+    rows = legacy.standardize_region_rows(df, "raw").collect()
+    counts = {}
+    for r in rows:
+        counts[r["id"]] = counts.get(r["id"], 0) + 1
+    assert counts == {1: 6, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1}
+    assert {r["region"] for r in rows if r["id"] == 1} == {"METROPOLITANA"}
+    assert [r["region"] for r in rows if r["id"] == 5] == ["VALPARAÍSO"]
+    assert [r["region"] for r in rows if r["id"] == 6] == [None]
