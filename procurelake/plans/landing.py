@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake import sinks
+from procurelake.functions.text import registry_na
 from procurelake.lake import Lake
 from procurelake.sources import landing
 
@@ -57,14 +58,17 @@ def tender_schema_gate(spark: SparkSession, source_dir: str,
     return landing.schema_gate(landing.probe_files(files), expected_columns)
 
 
-def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None = None) -> DataFrame:
+def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None = None,
+                registry_null_tokens: bool = False) -> DataFrame:
     """Stage raw files and return one status row per file.
 
     Records are parsed once and written (zstd) to the staging area,
     partitioned by file, which also cuts the lineage; each staged table is
     then a pruned read of its file's partition with the header's names.
     With ``accepted_tender_width``, tender files of another width are
-    reported as 'rejected' and not staged.
+    reported as 'rejected' and not staged. With ``registry_null_tokens``,
+    values of registry text files that are exactly ``NA``, ``N/A``,
+    ``null`` or empty are staged as NULL, as the registry loader did.
     """
     spark = lake.spark
     plan = landing.stage_plan(files)
@@ -89,8 +93,11 @@ def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None
     def write_one(row) -> None:
         names = list(row["fields"])
         data = records.filter((F.col("file_id") == row["file_id"]) & (F.col("row_index") >= 0))
+        fields = [F.col("fields")[i] for i in range(len(names))]
+        if registry_null_tokens and row["path"].lower().endswith(".txt"):
+            fields = [registry_na(f) for f in fields]
         staged = data.select(
-            *[F.col("fields")[i].alias(name) for i, name in enumerate(names)],
+            *[f.alias(name) for f, name in zip(fields, names)],
             F.col("path").alias("source_path"),
         )
         sinks.write_parquet(staged, lake.path("staging", row["dataset"], row["output_name"]),

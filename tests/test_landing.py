@@ -165,3 +165,21 @@ def test_refresh_runs_then_resumes(spark, landing_dir):
     assert again[("gold", "fact_ordenes_compra")]["status"] == "built"
     assert again[("gold", "dim_sii_empresas")]["status"] == "kept"
     assert {k: r["rows"] for k, r in again.items()} == {k: r["rows"] for k, r in first.items()}
+
+
+def test_registry_null_tokens_on_request(spark):
+    from procurelake.lake import Lake
+    from procurelake.plans import landing as landing_jobs
+
+    # Made-up registry file for this test.
+    text = "RUT;DV;Giro\n1;NA;null\n2;N/A;na\n".encode("utf-8")
+    table = pa.table({"path": ["landing/batch-002/sii/nomina_9.txt"],
+                      "content": pa.array([text], pa.binary()),
+                      "modified": pa.array([0], pa.timestamp("us"))})
+    folder = tempfile.mkdtemp(prefix="landing-na-")
+    pq.write_table(table, os.path.join(folder, "landing_files.parquet"))
+    lake = Lake.open(spark, folder)
+    landing_jobs.stage_files(lake, lake.staged("landing_files"), registry_null_tokens=True)
+    rows = sorted(tuple(r)[:3] for r in spark.read.parquet(
+        lake.path("staging", "sii", "nomina_9")).collect())
+    assert rows == [("1", None, None), ("2", None, "na")]
