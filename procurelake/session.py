@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROOT_CONF = "spark.procurelake.root"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -66,6 +67,15 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
+def saved(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and return the
+    written table: later reads start from the files, so lost executors never
+    force the steps before it to run again."""
+    path = f"{shared_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lake_root(spark: SparkSession, source_dir: str) -> str:
     """Per-source lake folder: runs over different inputs never mix."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
