@@ -76,8 +76,8 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive all pages, index the archives and read every capture back
     through the index."""
     archives, index = _new_folder(spark, "archives"), _new_folder(spark, "index")
-    web_archive.write_archives(read_table(spark, source_dir, "pages"), archives, ARCHIVE_DATE)
-    web_archive.write_index(spark, archives, index)
+    captures = web_archive.write_archives(read_table(spark, source_dir, "pages"), archives, ARCHIVE_DATE)
+    web_archive.write_index(captures, index)
     read = web_archive.read_captures(spark, index).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
     captures = saved(read.drop("payload", "url"), "captures")
     full = captures.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("payload_bytes"))

@@ -1,16 +1,17 @@
 """Web archives with a two-level capture index.
 
-``write_archives`` writes a WARC record for each page, sorted by reversed-host
-URL key. Of pages with equal payloads the one with the smallest id is a
-response and the others revisit it. Records are text, and a WARC record ends
-in two line breaks, so Spark's text writer with that separator produces valid
-uncompressed archives on any file system, with its usual commit protocol.
-
-``write_index`` reads the archives back and packs their captures, sorted by
-key, into compressed blocks. Each block is a row that also holds its first
-and last key: these columns are the sparse directory. ``lookup`` finds a
-URL's block by the directory, searches the block by bisection and then reads
-only the byte range of the record. ``read_captures`` does so for all blocks.
+``write_archives`` writes a WARC record for each page, every record as a gzip
+member of its own. Of pages with equal payloads the one with the smallest id
+is a response and the others revisit it. A task writes to files with new
+names and returns the place of every record, so of tasks that ran twice only
+the files named in the committed table count.
+
+``write_index`` sorts the captures by reversed-host URL key and packs them
+into compressed blocks. Each block is a row that also holds its first and
+last key: these columns are the sparse directory. ``lookup`` finds a URL's
+block by the directory, searches the block by bisection and then reads only
+the byte range of the record. ``read_captures`` reads all captures of an
+index in the order of the archives.
 """
 
 from __future__ import annotations
@@ -21,20 +22,20 @@ import gzip
 import hashlib
 import json
 import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from procurelake.session import saved, ship_package
 
-RECORD_END = "\r\n\r\n"
 CAPTURES_PER_BLOCK = 1000
-RECORDS_PER_FILE = 20_000
-_LENGTH = re.compile(rb"\r\nContent-Length: (\d+)\r\n\r\n")
+BYTES_PER_FILE = 256 * 2**20
 
 
 def sha1_base32(payload: str) -> str:
@@ -54,50 +55,69 @@ def url_key(url: Column) -> Column:
     return F.coalesce(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest), F.lit(""))
 
 
-def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0) -> None:
-    """Write ``pages`` as WARC files under ``path``. NULL html is an empty
-    payload. Payloads under ``min_revisit_bytes`` are never revisited. Of rows
-    that also repeat the page id, one is the response."""
+def open_path(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and inner path of a local, HDFS, S3 or GCS path."""
+    return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", re.sub(r"^s3[an]://", "s3://", path)))
+
+
+def _record(row: dict, date: str) -> bytes:
+    """A whole WARC record."""
+    payload = b"" if row["revisit"] else row["payload"].encode()
+    head = {"WARC-Type": "revisit" if row["revisit"] else "response", "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
+            "WARC-Date": date, "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", " ", row["url"] or ""),
+            "WARC-Payload-Digest": f"sha1:{row['digest']}"}
+    if row["revisit"]:
+        head |= {"WARC-Refers-To": f"<urn:page:{row['first_id']}>",
+                 "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
+    head |= {"Content-Type": "text/html", "Content-Length": str(len(payload))}
+    lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
+    return f"WARC/1.1\r\n{lines}\r\n".encode() + payload + b"\r\n\r\n"
+
+
+def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
+    """Headers and payload of a record's gzip member."""
+    head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
+    headers = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
+    return headers, rest[: int(headers["Content-Length"])]
+
+
+def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0) -> DataFrame:
+    """Write ``pages`` as WARC files under ``path`` and return their captures:
+    ``url``, ``path``, ``at`` and ``bytes``. NULL html is an empty payload.
+    Payloads under ``min_revisit_bytes`` are never revisited. Rows that also
+    repeat the page id and url of a response are responses too."""
     ship_package(pages.sparkSession)
-    clean = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", " ")
-    rows = saved(pages.select(
-        F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long").alias("page_id"),
-        clean.alias("url"), url_key(F.col("url")).alias("key"), F.coalesce("html", F.lit("")).alias("payload"),
-    ).withColumn("digest", _digest("payload")), "pages")
-    first = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(
-        F.min(F.struct(F.col("page_id").isNull(), "page_id", "row")).alias("first"))
-    rows = rows.join(first, "digest", "left").withColumn("revisit", F.coalesce(F.col("first.row") != F.col("row"), F.lit(False)))
-    name = lambda page, row: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("none")), F.lit(":"), row, F.lit(">"))
-    body = F.when(F.col("revisit"), "").otherwise(F.col("payload"))
-    headers = F.concat_ws(
-        "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(F.col("revisit"), "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: "), name(F.col("page_id"), F.col("row"))), F.lit(f"WARC-Date: {date}"),
-        F.concat(F.lit("WARC-Target-URI: "), "url"), F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
-        F.when(F.col("revisit"), F.concat(F.lit("WARC-Refers-To: "), name(F.col("first.page_id"), F.col("first.row")))),
-        F.when(F.col("revisit"), F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        F.lit("Content-Type: text/html"), F.concat(F.lit("Content-Length: "), F.octet_length(body)))
-    rows.repartitionByRange("key", "row").sortWithinPartitions("key", "row").select(
-        F.concat(headers, F.lit(RECORD_END), body)).write.option("lineSep", RECORD_END).option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(path)
-
-
-def parse_header(head: bytes) -> dict[str, str]:
-    return dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:] if ": " in x)
-
-
-def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place of each record in its archive, by the lengths in their headers."""
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            data, at, found = content.as_buffer().to_pybytes(), 0, []
-            while at < len(data):
-                length = _LENGTH.search(data, at)
-                end = length.end() + int(length[1])
-                header = parse_header(data[at : length.start()])
-                found.append((header["WARC-Target-URI"], path, at, end - at))
-                at = end + len(RECORD_END)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)] if found else [
-                pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), pa.int64())], ["url", "path", "at", "bytes"])
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("payload"))
+    rows = rows.withColumn("digest", _digest("payload"))
+    order = F.struct(F.col("page_id").isNull(), "page_id", "url")
+    first = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.min(order).alias("first"))
+    rows = rows.join(first, "digest", "left").select(
+        "page_id", "url", "payload", "digest", F.col("first.page_id").alias("first_id"),
+        F.coalesce(order != F.col("first"), F.lit(False)).alias("revisit"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = open_path(path)
+        system.create_dir(folder, recursive=True)
+        out, name, at = None, "", 0
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if out is None or at > BYTES_PER_FILE:
+                    if out:
+                        out.close()
+                    name, at = f"{uuid.uuid4().hex}.warc.gz", 0
+                    out = system.open_output_stream(f"{folder}/{name}", compression=None)
+                member = gzip.compress(_record(row, date), 6, mtime=0)
+                out.write(member)
+                found.append((row["url"], f"{path}/{name}", at, len(member)))
+                at += len(member)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*found, strict=True) if found else ((),) * 4, (pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)],
+                ["url", "path", "at", "bytes"])
+        if out:
+            out.close()
+
+    return saved(rows.mapInArrow(write, "url string, path string, at long, bytes long"), "captures")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,59 +137,51 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block(lines)
 
 
-def write_index(spark: SparkSession, archives: str, path: str) -> None:
-    """Index the archives under ``archives``."""
-    ship_package(spark)
-    files = spark.read.format("binaryFile").load(archives).select("path", "content")
-    found = files.mapInArrow(_captures, "url string, path string, at long, bytes long")
-    keyed = found.select(url_key(F.col("url")).alias("key"), "*")
+def write_index(captures: DataFrame, path: str) -> None:
+    """Index the captures that ``write_archives`` returned."""
+    keyed = captures.select(url_key(F.col("url")).alias("key"), "*")
     keyed.repartitionByRange("key", "path", "at").sortWithinPartitions("key", "path", "at").mapInArrow(
         _blocks, "first_key string, last_key string, captures long, block binary").write.parquet(path)
 
 
-def open_range(path: str):
-    """A random-access file on a local, HDFS, S3 or GCS path."""
-    from pyarrow import fs
-
-    uri = re.sub(r"^file:/+", "file:///", re.sub(r"^s3[an]://", "s3://", path))
-    system, inner = fs.FileSystem.from_uri(uri)
-    return system.open_input_file(inner)
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["block"].to_pylist():
+            lines = [json.loads(x) for x in gzip.decompress(block).decode().split("\n")]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in lines]) for i in (2, 3, 4)], ["path", "at", "bytes"])
 
 
-def _record(data: bytes) -> tuple[dict[str, str], bytes]:
-    head = _LENGTH.search(data)
-    return parse_header(data[: head.start()]), data[head.end() :]
+CAPTURE_TYPES = {"page_id": pa.int64(), "record_type": pa.string(), "payload_digest": pa.string(),
+                 "refers_to": pa.int64(), "url": pa.string(), "payload": pa.string()}
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records behind index blocks, fetched by their byte ranges."""
+    """Records by their byte ranges. Payloads must match their digests."""
+    opened, name = None, None
+    number = lambda urn: int(n) if (n := urn.strip("<>").rpartition(":")[2]).lstrip("-").isdigit() else None
     for batch in batches:
-        for block in batch["block"].to_pylist():
-            out, opened, name = [], None, None
-            for line in gzip.decompress(block).decode().split("\n"):
-                _, _, path, at, length = json.loads(line)
-                if path != name:
-                    opened, name = open_range(path), path
-                header, payload = _record(opened.read_at(length, at))
-                ids = [header.get(k, "").strip("<>").split(":") for k in ("WARC-Record-ID", "WARC-Refers-To")]
-                page, refers = (int(x[2]) if len(x) > 2 and x[2] != "none" else None for x in ids)
-                text = payload.decode()
-                digest = header["WARC-Payload-Digest"].removeprefix("sha1:")
-                if header["WARC-Type"] == "response" and sha1_base32(text) != digest:
-                    raise ValueError(f"{path} at {at}: the payload doesn't match its digest")
-                out.append((page, header["WARC-Type"], digest, refers, header["WARC-Target-URI"], text))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()), strict=True)],
-                ["page_id", "record_type", "payload_digest", "refers_to", "url", "payload"])
-
-
-CAPTURE_SCHEMA = "page_id long, record_type string, payload_digest string, refers_to long, url string, payload string"
+        out = []
+        for row in batch.to_pylist():
+            if row["path"] != name:
+                name = row["path"]
+                system, inner = open_path(name)
+                opened = system.open_input_file(inner)
+            head, payload = parse_record(opened.read_at(row["bytes"], row["at"]))
+            text, digest = payload.decode(), head["WARC-Payload-Digest"].removeprefix("sha1:")
+            if head["WARC-Type"] == "response" and sha1_base32(text) != digest:
+                raise ValueError(f"{name} at {row['at']}: the payload doesn't match its digest")
+            out.append((number(head["WARC-Record-ID"]), head["WARC-Type"], digest, number(head.get("WARC-Refers-To", "")),
+                        head["WARC-Target-URI"], text))
+        columns = zip(*out, strict=True) if out else ((),) * len(CAPTURE_TYPES)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, CAPTURE_TYPES.values(), strict=True)], [*CAPTURE_TYPES])
 
 
 def read_captures(spark: SparkSession, index: str) -> DataFrame:
     """All captures of an index with their payloads (empty for revisits)."""
     ship_package(spark)
-    return spark.read.parquet(index).select("block").mapInArrow(_read, CAPTURE_SCHEMA)
+    found = spark.read.parquet(index).select("block").mapInArrow(_entries, "path string, at long, bytes long")
+    return found.repartitionByRange("path", "at").sortWithinPartitions("path", "at").mapInArrow(
+        _read, "page_id long, record_type string, payload_digest string, refers_to long, url string, payload string")
 
 
 def lookup(spark: SparkSession, index: str, url: str) -> list[tuple[dict[str, str], bytes]]:
@@ -181,5 +193,6 @@ def lookup(spark: SparkSession, index: str, url: str) -> list[tuple[dict[str, st
         lines = [json.loads(x) for x in gzip.decompress(row["block"]).decode().split("\n")]
         for _, own, path, at, length in lines[bisect.bisect_left(lines, [key]) : bisect.bisect_left(lines, [key + "\0"])]:
             if own == url:
-                found.append(_record(open_range(path).read_at(length, at)))
+                system, inner = open_path(path)
+                found.append(parse_record(system.open_input_file(inner).read_at(length, at)))
     return found
