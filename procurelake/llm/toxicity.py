@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 
 from procurelake.session import ship_package
 
-# At most so many labelled documents of either label are fitted, chosen by a
-# hash of their id.
-MOST_PER_LABEL = 4000
+# About so many labelled documents of either label are fitted at most, chosen
+# by a hash of their id.
+MOST_PER_LABEL = 2500
 BUCKETS = 2**18
 PREFIXES = (4, 5)
 # A feature counts with so many toxic documents, and such a ratio of its
@@ -75,13 +76,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], labels: list[int]) -> np.ndarray:
     """Weights of the buckets by gradient ascent with per-weight step sizes."""
-    features, bags, rows, columns, n = _Features(), [], [], [], 0
+    features, bags, rows, columns, n = _Features(), array("q"), array("q"), array("q"), 0
     for doc, text in enumerate(texts):
         for _, sentence in sentences(text):
             own = {b for w in set(_WORD.findall(sentence.lower())) for b in features[w]}
             bags.append(doc)
-            rows += [n] * len(own)
-            columns += own
+            rows.extend([n] * len(own))
+            columns.extend(own)
             n += 1
     y, bag = np.array(labels, float), np.array(bags, np.int64)
     rows, columns = np.array(rows, np.int64), np.array(columns, np.int64)
@@ -105,13 +106,15 @@ def fit(texts: list[str], labels: list[int]) -> np.ndarray:
 
 
 def _chosen(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
-    """A bounded sample of labelled documents, the same on every run."""
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
-        labels.where("toxic IS NOT NULL").groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").alias("toxic")),
-        F.col("doc_id") == F.col("labelled"))
-    order = F.xxhash64("doc_id", F.lit(3))
-    found = [r for value in (0, 1) for r in rows.where(F.col("toxic") == value).select(
-        order.alias("order"), "text", "toxic").orderBy("order").limit(MOST_PER_LABEL).collect()]
+    """A bounded sample of labelled documents, the same on every run. Counts
+    of the labels set the share of ids to take, so no texts are sorted."""
+    marked = labels.where("toxic IN (0, 1)").groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").alias("toxic"))
+    known = docs.select("doc_id").join(marked, F.col("doc_id") == F.col("labelled")).groupBy("toxic").count()
+    share = {r["toxic"]: min(1.0, MOST_PER_LABEL / r["count"]) for r in known.collect()}
+    place = F.pmod(F.xxhash64("labelled", F.lit(3)), F.lit(10**6)) / 10**6
+    chosen = marked.where(F.when(F.col("toxic") == 1, place < share.get(1, 0.0)).otherwise(place < share.get(0, 0.0)))
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "toxic").collect()
     return [r["text"] for r in found], [int(r["toxic"]) for r in found]
 
 
