@@ -36,7 +36,7 @@ CANDIDATE = (r"(?<![A-Za-z0-9+.@-])(?:\(?[0-9]{3}\)?[ .-][0-9]{2,3}[ .-][0-9]{4}
              r"|(?=[A-Za-z]{0,64}+[0-9])[A-Za-z0-9]{9,}+(?![@.-][A-Za-z0-9]))")
 CONTEXT_CHARS = 24
 
-_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 _SECRET_WORDS = "passw|passwd|pwd|passwort|contraseña|mot de passe|token|secret|key|schlüssel|clave|credential|auth"
 _PERSON_WORDS = "phone|tel|call|fax|mobile|móvil|handy|ssn|social security|passport|pasaporte|ausweis|iban|konto|account"
 _OTHER_WORDS = "order|invoice|version|isbn|page|item|part|model|build|commit|article|artikel"
