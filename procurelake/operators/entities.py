@@ -14,7 +14,8 @@ with iterative minimum-label propagation:
 until no label changes. The final label is the smallest body of the
 component. Every step is a DataFrame join or grouped aggregation with
 partial aggregation, so a name shared by a third of all bodies costs one
-partial row per task; labels are checkpointed every round to cut lineage.
+partial row per task. The edges are written once and the labels every round,
+so no round reads the facts again.
 Nothing is collected except one changed-label count per round.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.functions.text import strip
+from procurelake.session import saved
 
 
 def normalize_name(c: Column) -> Column:
@@ -44,14 +46,11 @@ def name_edges(pairs: list[DataFrame]) -> DataFrame:
                         & (F.col("name") != "")).distinct()
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def connected_bodies(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_bodies(edges: DataFrame) -> DataFrame:
     """(body, label) with label the smallest body of its component."""
-    labels = _checkpointed(edges.select("body").distinct().withColumn("label", F.col("body")))
-    for _ in range(max_rounds):
+    edges = saved(edges, "edges")
+    labels = saved(edges.select("body").distinct().withColumn("label", F.col("body")))
+    while True:
         by_name = edges.join(labels, "body").groupBy("name").agg(F.min("label").alias("label"))
         spread = edges.join(by_name, "name").groupBy("body").agg(F.min("label").alias("label"))
         jump = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.body"), "left")
@@ -59,13 +58,12 @@ def connected_bodies(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("a.body").alias("body"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
         )
-        stepped = _checkpointed(stepped)
+        stepped = saved(stepped, "labels")
         changed = stepped.join(labels.withColumnRenamed("label", "old"), "body").filter(
             F.col("label") != F.col("old")).limit(1).count()
         labels = stepped
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def resolve_entities(edges: DataFrame) -> DataFrame:

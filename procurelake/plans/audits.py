@@ -31,10 +31,10 @@ REGION_SOURCES = (
 )
 
 
-def _frame(lake: Lake, table: str, spread: bool = True) -> DataFrame:
+def _frame(lake: Lake, table: str) -> DataFrame:
     if table == "bidders":
         return lake.bidders_unpacked()
-    return lake.staged_for_typing(table) if spread else lake.staged(table)
+    return lake.staged(table)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -45,7 +45,7 @@ def rut_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct raw tax-id spelling, split, formatted, validated and keyed."""
     lake = Lake.open(spark, source_dir)
     # The distinct shuffles the spellings over all cores before they are parsed.
-    spellings = audits.rut_spellings([_frame(lake, t, spread=False).select(c)
+    spellings = audits.rut_spellings([_frame(lake, t).select(c)
                                       for t, c, _ in RUT_SOURCES])
     return audits.rut_parse(spellings)
 
@@ -65,9 +65,9 @@ def date_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, parsed and failed values of every raw date column."""
     lake = Lake.open(spark, source_dir)
     return _union([
-        audits.date_audit(lake.staged_for_typing("order_lines"), "order_lines", silver.ORDERS.dates),
-        audits.date_audit(lake.staged_for_typing("tender_lines"), "tender_lines", silver.TENDERS.dates),
-        audits.date_audit(lake.staged_for_typing("registry_rows"), "registry_rows",
+        audits.date_audit(lake.staged("order_lines"), "order_lines", silver.ORDERS.dates),
+        audits.date_audit(lake.staged("tender_lines"), "tender_lines", silver.TENDERS.dates),
+        audits.date_audit(lake.staged("registry_rows"), "registry_rows",
                           silver.REGISTRY.dates),
         audits.date_audit(lake.bidders_unpacked(), "bidders", silver.BIDDERS.dates),
     ])
@@ -78,9 +78,9 @@ def amount_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     and quantity column."""
     lake = Lake.open(spark, source_dir)
     return _union([
-        audits.amount_audit(lake.staged_for_typing("order_lines"), "order_lines",
+        audits.amount_audit(lake.staged("order_lines"), "order_lines",
                             silver.ORDERS.amounts),
-        audits.amount_audit(lake.staged_for_typing("tender_lines"), "tender_lines",
+        audits.amount_audit(lake.staged("tender_lines"), "tender_lines",
                             silver.TENDERS.amounts),
         audits.amount_audit(lake.bidders_unpacked(), "bidders", silver.BIDDERS.amounts),
     ])
@@ -89,14 +89,14 @@ def amount_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def null_token_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values that cleaning turns into NULL, per table, column and token."""
     lake = Lake.open(spark, source_dir)
-    return _union([audits.null_token_audit(lake.staged_for_typing(t), t)
+    return _union([audits.null_token_audit(lake.staged(t), t)
                    for t in tables.SOURCE_TABLES])
 
 
 def region_alias_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct region spelling mapped to its standard name."""
     lake = Lake.open(spark, source_dir)
-    return audits.region_alias_mapping([_frame(lake, t, spread=False).select(c)
+    return audits.region_alias_mapping([_frame(lake, t).select(c)
                                         for t, c in REGION_SOURCES])
 
 

@@ -183,3 +183,10 @@ def test_registry_null_tokens_on_request(spark):
     rows = sorted(tuple(r)[:3] for r in spark.read.parquet(
         lake.path("staging", "sii", "nomina_9")).collect())
     assert rows == [("1", None, None), ("2", None, "na")]
+
+
+def test_accent_across_the_probe_limit_stays_utf8():
+    from procurelake.sources import rawfiles
+
+    data = b"a;b\n" + b"x" * (rawfiles.PROBE_BYTES - 5) + "é;1\n".encode()
+    assert rawfiles.guess_encoding(data[: rawfiles.PROBE_BYTES + 4]) == "utf-8"
