@@ -33,18 +33,21 @@ from procurelake.plans import sql_rules as _s
 from procurelake.sources import tables
 
 
-def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over ``path`` (a folder, or a single file as a glob)."""
+def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over ``path`` (a folder, or a single file as a glob).
+    A batch takes all new files unless ``max_files_per_trigger`` is given."""
     location = path if sinks.is_directory(spark, path) else path + "*"
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(location))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(location)
 
 
 def ingest_orders(spark: SparkSession, source_path: str, table_path: str,
-                  checkpoint_path: str) -> None:
+                  checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
     """Type streamed order lines and append them to the silver table."""
     schema = spark.read.parquet(source_path).schema
-    typed = apply_spec(stream_source(spark, source_path, schema), ORDERS)
+    typed = apply_spec(stream_source(spark, source_path, schema, max_files_per_trigger), ORDERS)
     query = (typed.writeStream.format("parquet").option("path", table_path)
              .option("checkpointLocation", checkpoint_path).outputMode("append")
              .trigger(availableNow=True).start())
@@ -69,10 +72,10 @@ def _write_changes(changes_path: str):
 
 
 def count_orders_by_month(spark: SparkSession, source_path: str, changes_path: str,
-                          checkpoint_path: str) -> None:
+                          checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
     """Run the per-order running counts over every available file."""
     schema = spark.read.parquet(source_path).schema
-    typed = apply_spec(stream_source(spark, source_path, schema), ORDERS)
+    typed = apply_spec(stream_source(spark, source_path, schema, max_files_per_trigger), ORDERS)
     created = F.col("FechaCreacion")
     per_order = (
         typed.filter(created.isNotNull())
