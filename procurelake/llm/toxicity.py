@@ -76,19 +76,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], labels: list[int]) -> np.ndarray:
     """Weights of the buckets by gradient ascent with per-weight step sizes."""
-    features, bags, rows, columns, n = _Features(), array("q"), array("q"), array("q"), 0
+    features, bags, rows, columns, n = _Features(), array("i"), array("i"), array("i"), 0
+    held = {0: np.zeros(BUCKETS), 1: np.zeros(BUCKETS)}
     for doc, text in enumerate(texts):
+        seen = set()
         for _, sentence in sentences(text):
             own = {b for w in set(_WORD.findall(sentence.lower())) for b in features[w]}
             bags.append(doc)
             rows.extend([n] * len(own))
             columns.extend(own)
+            seen |= own
             n += 1
-    y, bag = np.array(labels, float), np.array(bags, np.int64)
-    rows, columns = np.array(rows, np.int64), np.array(columns, np.int64)
-    held = np.unique(bag[rows] * BUCKETS + columns) if n else columns
-    toxic = np.bincount(held % BUCKETS, y[held // BUCKETS], BUCKETS)
-    other = np.bincount(held % BUCKETS, minlength=BUCKETS) - toxic
+        held[labels[doc]][list(seen)] += 1
+    y, toxic, other = np.array(labels, float), held[1], held[0]
+    bag, rows, columns = (np.frombuffer(a, np.int32) if a else np.zeros(0, np.int32) for a in (bags, rows, columns))
     lift = toxic * max(1, (y == 0).sum()) / ((other + 0.5) * max(1, y.sum()))
     known = ((toxic >= LEAST_DOCS) & (lift >= LEAST_LIFT))[columns]
     rows, columns = rows[known], columns[known]
