@@ -3,10 +3,10 @@
 A ``Lake`` names the folders of one deployment (staging, silver, gold,
 refined, reports, state) and hands out each layer as a DataFrame:
 
-* when the layer's folder holds a complete write (its commit marker is
-  present), readers get that typed Parquet, so a report over the order
-  fact scans only the columns it needs and never re-types raw text;
-* otherwise the layer is derived lazily from the layer below it, back to
+* when the layer's folder holds a complete write of the present source files
+  (it keeps their identity), readers get that typed Parquet, so a report over
+  the order fact scans only the columns it needs and never re-types raw text;
+* otherwise (nothing written yet, or the source changed since) the layer is derived lazily from the layer below it, back to
   the staged source tables.
 
 Jobs that write a layer use the ``*_from_staged`` / ``derive_*`` forms, so
@@ -16,6 +16,7 @@ collected here.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,14 @@ from procurelake.session import lake_root
 from procurelake.sources import tables
 
 SILVER_SOURCES = ("registry", "bidders", "orders", "tenders")
+STAGED_FOR = {
+    "registry": "registry_rows",
+    "bidders": "bidder_packed",
+    "orders": "order_lines",
+    "tenders": "tender_lines",
+}
+# Silver source of each gold table; the calendar has none.
+GOLD_SOURCES = {"companies": "registry", "bidders": "bidders", "tenders": "tenders", "orders": "orders"}
 GOLD_FOLDERS = {
     "companies": "dim_sii_empresas",
     "bidders": "dim_oferentes",
@@ -39,6 +48,8 @@ class Lake:
     spark: SparkSession
     source_dir: str
     root: str
+    # Table whose files all layers follow, instead of each source's own.
+    follows: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> "Lake":
@@ -47,11 +58,27 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _published(self, *parts: str) -> DataFrame | None:
+    def inputs(self, source: str | None) -> str:
+        """Identity of the files that a layer of ``source`` comes from."""
+        if source is None:
+            return "none"
+        table = self.follows or STAGED_FOR[source]
+        return sinks.fingerprint(self.spark, tables.source_path(self.source_dir, table))
+
+    def is_current(self, source: str | None, path: str) -> bool:
+        return sinks.is_complete(self.spark, path) and sinks.is_current(self.spark, path, self.inputs(source))
+
+    def write_layer(self, source: str | None, path: str, build: Callable[[], DataFrame],
+                    write: Callable[[DataFrame, str], object] = sinks.write_parquet) -> None:
+        """Write a layer and record its inputs. They are looked up first, so
+        a file that arrives meanwhile makes the layer outdated, not wrong."""
+        identity = self.inputs(source)
+        write(build(), path)
+        sinks.mark_inputs(self.spark, path, identity)
+
+    def _published(self, source: str, *parts: str) -> DataFrame | None:
         path = self.path(*parts)
-        if sinks.is_complete(self.spark, path):
-            return self.spark.read.parquet(path)
-        return None
+        return self.spark.read.parquet(path) if self.is_current(source, path) else None
 
     # staged sources -------------------------------------------------------
     def staged(self, name: str) -> DataFrame:
@@ -75,7 +102,7 @@ class Lake:
 
     def silver(self, source: str) -> DataFrame:
         """Silver table: the written one when complete, else derived."""
-        written = self._published("silver", source)
+        written = self._published(source, "silver", source)
         return written if written is not None else self.silver_from_staged(source)
 
     def silver_orders(self) -> DataFrame:
@@ -109,7 +136,7 @@ class Lake:
     def gold(self, table: str) -> DataFrame:
         """Gold table: the published one when complete, else derived."""
         if table in GOLD_FOLDERS:
-            written = self._published("gold", GOLD_FOLDERS[table])
+            written = self._published(GOLD_SOURCES[table], "gold", GOLD_FOLDERS[table])
             if written is not None:
                 return written
         return self.derive_gold(table)

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _mode_larger(c: str) -> Column:
+def mode_larger(c: str) -> Column:
     """Most frequent non-NULL value, ties to the larger value."""
     return -F.mode(-F.col(c), True)
 
 
-def _mode_smaller(c: str) -> Column:
+def mode_smaller(c: str) -> Column:
     """Most frequent non-NULL value, ties to the smaller value."""
     return F.mode(F.col(c), True)
 
@@ -42,8 +42,8 @@ def order_headers(fact_orders: DataFrame) -> DataFrame:
     return fact_orders.groupBy("id_oc").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("IDItem").alias("items"),
-        _mode_larger("monto_total").alias("monto_total"),
-        _mode_larger("monto_neto").alias("monto_neto"),
+        mode_larger("monto_total").alias("monto_total"),
+        mode_larger("monto_neto").alias("monto_neto"),
         ((F.min("monto_total") < F.max("monto_total"))
          | (F.min("monto_neto") < F.max("monto_neto"))).alias("_conflict"),
     ).select(
@@ -143,10 +143,10 @@ def tender_headers(fact_tenders: DataFrame) -> DataFrame:
     frequent estimate (ties to the larger) and the earliest dates."""
     return fact_tenders.groupBy("codigo_externo").agg(
         F.count(F.lit(1)).alias("rows"),
-        _mode_smaller("estado").alias("estado"),
-        _mode_smaller("region").alias("region"),
-        _mode_smaller("organismo").alias("organismo"),
-        _mode_larger("MontoEstimado").alias("MontoEstimado"),
+        mode_smaller("estado").alias("estado"),
+        mode_smaller("region").alias("region"),
+        mode_smaller("organismo").alias("organismo"),
+        mode_larger("MontoEstimado").alias("MontoEstimado"),
         F.min("FechaCreacion").alias("FechaCreacion"),
         F.min("FechaPublicacion").alias("FechaPublicacion"),
     )

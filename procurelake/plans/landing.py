@@ -9,15 +9,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from procurelake import sinks
 from procurelake.functions.text import registry_na
 from procurelake.lake import Lake
+from procurelake.operators import conform
 from procurelake.sources import landing
 
 # Header width of the tender exports handled here (105 in the full exports).
 TENDER_COLUMNS = 13
-# Staged tables written at the same time.
+# Layouts written at the same time.
 STAGING_WRITERS = 8
 
 
@@ -62,9 +64,11 @@ def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None
                 registry_null_tokens: bool = False) -> DataFrame:
     """Stage raw files and return one status row per file.
 
-    Records are parsed once and written (zstd) to the staging area,
-    partitioned by file, which also cuts the lineage; each staged table is
-    then a pruned read of its file's partition with the header's names.
+    Records are parsed once and saved by layout (their file's column names).
+    Each layout is then written by one job as zstd Parquet, partitioned by
+    dataset and output name, so the number of jobs follows the number of
+    different headers, not of files. ``staged_table`` reads one table; files
+    that share dataset and stem are in the same one.
     With ``accepted_tender_width``, tender files of another width are
     reported as 'rejected' and not staged. With ``registry_null_tokens``,
     values of registry text files that are exactly ``NA``, ``N/A``,
@@ -76,51 +80,75 @@ def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None
         rejected = (plan["dataset"] == "licitaciones") & (plan["status"] == "ok") & (
             plan["header_width"] != accepted_tender_width)
         plan = plan.withColumn("status", F.when(rejected, "rejected").otherwise(plan["status"]))
-    plan_path = lake.path("staging", "_plan")
-    sinks.write_parquet(plan, plan_path, compression="zstd")
-    plan = spark.read.parquet(plan_path)
+    plan = sinks.write_and_read(spark, plan, lake.path("staging", "_plan"), "zstd")
 
     ok = plan.filter(F.col("status") == "ok")
     to_parse = landing.raw_files(files).join(ok.select("path"), "path", "left_semi")
-    records = landing.parse_files(to_parse).withColumn(
-        "file_id", F.abs(F.xxhash64("path")).cast("string"))
     records_path = lake.path("staging", "_records")
-    sinks.write_parquet(records, records_path, compression="zstd", partition_by=["file_id"])
-    records = spark.read.parquet(records_path)
-
-    headers = records.filter(F.col("row_index") == landing.HEADER_ROW).select(
-        "path", "file_id", "fields").join(ok.select("path", "dataset", "output_name"), "path")
-    def write_one(row) -> None:
-        names = list(row["fields"])
-        data = records.filter((F.col("file_id") == row["file_id"]) & (F.col("row_index") >= 0))
-        fields = [F.col("fields")[i] for i in range(len(names))]
-        if registry_null_tokens and row["path"].lower().endswith(".txt"):
-            fields = [registry_na(f) for f in fields]
-        staged = data.select(
-            *[f.alias(name) for f, name in zip(fields, names)],
+    (landing.parse_files(to_parse).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("compression", "zstd").partitionBy("layout").parquet(records_path))
+    records = spark.read.schema(landing.RECORD_SCHEMA).parquet(records_path)
+
+    def write_layout(row) -> None:
+        fields = [F.col("fields")[i] for i in range(len(row["names"]))]
+        if registry_null_tokens:
+            is_text = landing.extension(F.col("path")) == ".txt"
+            fields = [F.when(is_text, registry_na(f)).otherwise(f) for f in fields]
+        staged = records.filter((F.col("layout") == row["layout"]) & (F.col("row_index") >= 0)).select(
+            *[f.alias(name) for f, name in zip(fields, row["names"])],
             F.col("path").alias("source_path"),
+            landing.dataset(F.col("path")).alias("staged_dataset"),
+            landing.stem(F.col("path")).alias("staged_name"),
         )
-        sinks.write_parquet(staged, lake.path("staging", row["dataset"], row["output_name"]),
-                            compression="zstd")
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
+         .partitionBy("staged_dataset", "staged_name").parquet(lake.path("staging", "tables", row["layout"])))
 
-    # One small header row per staged file; the tables are written by
-    # concurrent Spark jobs, each reading only its file's partition.
+    # One row per different header.
+    headers = records.filter(F.col("row_index") == landing.HEADER_ROW)
+    layouts = headers.groupBy("layout").agg(F.first("fields").alias("names")).collect()
     with ThreadPoolExecutor(max_workers=STAGING_WRITERS) as pool:
-        list(pool.map(write_one, headers.collect()))
+        list(pool.map(write_layout, layouts))
 
-    counts = records.groupBy("path").agg(
+    counts = records.groupBy("path", "layout").agg(
         F.count_if(F.col("row_index") >= 0).alias("rows"),
         F.max(F.when(F.col("row_index") == landing.HEADER_ROW, F.size("fields"))).alias("width"),
     )
-    is_ok = F.col("status") == "ok"
-    return plan.join(counts, "path", "left").select(
-        "path", "dataset", "output_name", "status",
-        F.when(is_ok, F.coalesce(F.col("rows"), F.lit(0))).cast("long").alias("rows"),
-        F.when(is_ok, F.col("width")).cast("int").alias("columns"),
-    )
+    # A file that could be probed but not parsed has no header row.
+    status = F.when((F.col("status") == "ok") & F.col("width").isNull(), "failed").otherwise(F.col("status"))
+    return sinks.write_and_read(spark, plan.join(counts, "path", "left").select(
+        "path", "dataset", "output_name", status.alias("status"), "rows",
+        F.col("width").cast("int").alias("columns"), "layout",
+    ), lake.path("staging", "_files"), "zstd")
+
+
+def staged_layouts(lake: Lake, dataset: str, output_name: str | None = None) -> list[DataFrame]:
+    """Staged rows of a dataset, or of one of its tables: a DataFrame for
+    each different header, with the path of each row's file."""
+    spark = lake.spark
+    wanted = (F.col("dataset") == dataset) & (F.col("rows") > 0)
+    if output_name is not None:
+        wanted &= F.col("output_name") == output_name
+    files = spark.read.parquet(lake.path("staging", "_files")).filter(wanted)
+    frames = []
+    for row in files.select("layout").distinct().orderBy("layout").collect():
+        path = lake.path("staging", "tables", row["layout"])
+        # All strings: a name like 007 must not be read as a number.
+        names = spark.read.parquet(path).columns
+        df = spark.read.schema(StructType([StructField(c, StringType()) for c in names])).parquet(path)
+        df = df.filter(F.col("staged_dataset") == dataset)
+        if output_name is not None:
+            df = df.filter(F.col("staged_name") == output_name)
+        frames.append(df.drop("staged_dataset", "staged_name"))
+    return frames
+
+
+def staged_table(lake: Lake, dataset: str, output_name: str) -> DataFrame:
+    """One staged table; columns that some of its files lack are NULL there."""
+    frames = staged_layouts(lake, dataset, output_name)
+    return conform.union_by_name(frames) if frames else lake.spark.createDataFrame([], "source_path string")
 
 
 def stage_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage every landed CSV, ZIP and text file; failed files become rows."""
     lake, files = _landing(spark, source_dir)
-    return stage_files(lake, files)
+    return stage_files(lake, files).drop("layout")

@@ -1,8 +1,8 @@
 """Resumable and incremental loads of the silver layer.
 
 * ``silver_build_resumable`` writes the four silver tables, skipping
-  outputs whose commit marker shows a complete earlier write and rebuilding
-  anything partial or unreadable from scratch.
+  outputs that hold a complete write of the present staged files and
+  rebuilding anything outdated, partial or unreadable from scratch.
 * ``silver_reconciliation`` compares staged and silver row counts.
 * ``order_incremental_load`` loads purchase-order export files into silver
   one file at most once: each run loads only files missing from the
@@ -21,17 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake import sinks
-from procurelake.lake import Lake
+from procurelake.lake import STAGED_FOR, Lake
 from procurelake.operators.silver import ORDERS, apply_spec
 from procurelake.plans import sql_rules as _s
 
 SILVER_OUTPUTS = ("registry", "bidders", "orders", "tenders")
-STAGED_FOR = {
-    "registry": "registry_rows",
-    "bidders": "bidder_packed",
-    "orders": "order_lines",
-    "tenders": "tender_lines",
-}
 REPORT_SCHEMA = "output string, rows bigint, status string"
 
 
@@ -68,16 +62,18 @@ def silver_report(lake: Lake) -> DataFrame:
 
 
 def build_silver(lake: Lake, force: bool = False) -> None:
-    """Write every silver output that is not complete (all of them with ``force``).
+    """Write every silver output that is not complete or whose staged files
+    changed (all of them with ``force``).
 
     An output is always written whole with overwrite, never appended to, so
     a stop mid-write leaves no commit marker and the next run rebuilds it.
     """
     pending = [source for source in SILVER_OUTPUTS
-               if force or output_status(lake.spark, lake.path("silver", source))[0] != "OK"]
+               if force or output_status(lake.spark, lake.path("silver", source))[0] != "OK"
+               or not lake.is_current(source, lake.path("silver", source))]
 
     def write(source: str) -> None:
-        sinks.write_parquet(lake.silver_from_staged(source), lake.path("silver", source))
+        lake.write_layer(source, lake.path("silver", source), lambda: lake.silver_from_staged(source))
 
     # The outputs are independent, so they are written by concurrent jobs.
     with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:

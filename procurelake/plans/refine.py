@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelake import sinks
-from procurelake.lake import Lake
+from procurelake.lake import GOLD_SOURCES, Lake
 from procurelake.operators import reports, suppliers
 from procurelake.plans import sql_rules as _s
 
@@ -84,7 +84,7 @@ def refine_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = {}
     for table in ("tenders", "orders", "companies"):
         path = lake.path("gold", warehouse.GOLD_TABLES[table])
-        if sinks.is_complete(spark, path):
+        if lake.is_current(GOLD_SOURCES[table], path):
             facts[table] = sinks.register_table(spark, warehouse.GOLD_TABLES[table], path)
         else:
             facts[table] = warehouse.publish_gold(lake, table)
@@ -110,6 +110,18 @@ def refine_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "object_name string, kind string, rows bigint")
 
 
+def catalog_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closing check of a build: publish the warehouse and the refined layer,
+    then count the rows of every published table and view."""
+    from procurelake.plans import warehouse
+
+    tables = [r["table_name"] for r in warehouse.warehouse_build(spark, source_dir).collect()]
+    objects = [(name, "table") for name in tables] + [
+        (r["object_name"], r["kind"]) for r in refine_warehouse(spark, source_dir).collect()]
+    rows = [(name, kind, spark.table(name).count()) for name, kind in objects]
+    return spark.createDataFrame(rows, "object_name string, kind string, rows bigint")
+
+
 # DuckDB statements of what the jobs above return, over the staged tables.
 SUPPLIER_CONSOLIDATE_SQL = f"""
 SELECT rut_cuerpo_normalizado, rut_original, razon_social, fuente,
@@ -171,15 +183,3 @@ SELECT 'dim_proveedores_consolidada' AS object_name, 'table' AS kind, count(*) A
 UNION ALL SELECT 'v_fact_licitaciones_clean', 'view', count(*) FROM ({TENDER_AMOUNT_CLEAN_SQL})
 UNION ALL SELECT 'v_fact_ordenes_compra_clean', 'view', count(*) FROM ({ORDER_AMOUNT_CLEAN_SQL})
 UNION ALL SELECT 'v_fact_licitaciones_dated', 'view', count(*) FROM ({TENDER_DATED_SQL})"""
-
-
-def catalog_counts(spark: SparkSession, name_prefix: str = "") -> DataFrame:
-    """Rows of every table and view in the session catalog whose name starts
-    with ``name_prefix`` (e.g. ``v_`` for the published views). The catalog
-    holds a bounded number of objects; each count is its own Spark job."""
-    rows = []
-    for obj in spark.catalog.listTables():
-        if obj.name.startswith(name_prefix):
-            kind = "view" if obj.tableType in ("VIEW", "TEMPORARY") or obj.isTemporary else "table"
-            rows.append((obj.name, kind, spark.table(f"`{obj.name}`").count()))
-    return spark.createDataFrame(rows, "object_name string, kind string, rows bigint")

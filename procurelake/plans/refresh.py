@@ -1,6 +1,6 @@
 """The whole chain from landed raw files to the refined layer, resumable.
 
-Steps, each skipped when its output is already complete:
+Steps, each skipped when its output is complete and no file has landed since:
 
 1. stage every landed file as all-string Parquet (``landing.stage_files``);
 2. per dataset, conform the staged monthly tables to canonical column
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake import sinks
-from procurelake.lake import Lake
+from procurelake.lake import GOLD_SOURCES, Lake
 from procurelake.operators import conform, silver, suppliers
 from procurelake.operators import reports
 from procurelake.plans import landing, warehouse
@@ -36,65 +36,48 @@ DATASETS = {
 }
 
 
-def _staged_dataset(lake: Lake, status: DataFrame, dataset: str, canonical) -> DataFrame | None:
-    outputs = [r["output_name"] for r in status.filter(
-        (F.col("dataset") == dataset) & (F.col("status") == "ok")).select("output_name").collect()]
+def _staged_dataset(lake: Lake, dataset: str, canonical) -> DataFrame:
     frames = []
-    for name in sorted(outputs):
-        df = lake.spark.read.parquet(lake.path("staging", dataset, name))
+    for df in landing.staged_layouts(lake, dataset):
         if dataset == "oferentes":
             df = silver.unpack_packed_column(df)
         df = conform.conform_headers(df, canonical)
         relative = F.regexp_extract(F.col("source_path"), r"batch-[^/]+/(.*)$", 1)
         frames.append(df.withColumn("source_file", relative).drop("source_path"))
     if not frames:
-        return None
+        return lake.spark.createDataFrame([], ", ".join(f"`{c}` string" for c in canonical))
     combined = conform.union_by_name(frames)
     ordered = [c for c in canonical if c in combined.columns]
     extra = [c for c in combined.columns if c not in ordered]
     return combined.select(*[F.col(f"`{c}`") for c in ordered + extra])
 
 
-def raw_to_refined_refresh(spark: SparkSession, source_dir: str, force: bool = False) -> DataFrame:
-    """Run (or resume) landed files -> staging -> silver -> gold -> refined."""
-    base = Lake.open(spark, source_dir)
-    lake = Lake(spark, source_dir, lake_root(spark, source_dir) + "/refresh")
+def raw_to_refined_refresh(spark: SparkSession, source_dir: str, force: bool = False,
+                           tender_columns: int = landing.TENDER_COLUMNS) -> DataFrame:
+    """Run (or resume) landed files -> staging -> silver -> gold -> refined.
+    Tender files whose header hasn't ``tender_columns`` fields are reported
+    as rejected and left out."""
+    lake = Lake(spark, source_dir, lake_root(spark, source_dir) + "/refresh", follows="landing_files")
     report = []
 
-    status_path = lake.path("staging", "_status")
-    if force or not sinks.is_complete(spark, status_path):
-        status = landing.stage_files(lake, base.staged("landing_files"))
-        sinks.write_parquet(status, status_path)
-        kept = False
-    else:
-        kept = True
-    status = spark.read.parquet(status_path)
-    report.append(("staging", "staged files", status.filter(F.col("status") == "ok").count(),
-                   "kept" if kept else "built"))
+    def step(layer: str, name: str, source: str | None, path: str, build, keep: bool = True) -> None:
+        kept = keep and not force and lake.is_current(source, path)
+        if not kept:
+            lake.write_layer(source, path, build)
+        report.append((layer, name, spark.read.parquet(path).count(), "kept" if kept else "built"))
 
-    for dataset, (source, canonical) in DATASETS.items():
-        path = lake.path("silver", source)
-        if not force and sinks.is_complete(spark, path):
-            report.append(("silver", source, spark.read.parquet(path).count(), "kept"))
-            continue
-        staged = _staged_dataset(lake, status, dataset, canonical)
-        if staged is None:
-            continue
-        spec = silver.SPECS[source]
-        sinks.write_parquet(silver.apply_spec(staged, spec), path)
-        report.append(("silver", source, spark.read.parquet(path).count(), "built"))
+    step("staging", "landed files", "orders", lake.path("staging", "_status"),
+         lambda: landing.stage_files(lake, lake.staged("landing_files"), tender_columns))
+    status = spark.read.parquet(lake.path("staging", "_status"))
+    report += [("staging", f"{r['status']} files", r["count"], "reported")
+               for r in status.groupBy("status").count().orderBy("status").collect()]
 
+    for dataset, (source, canonical) in DATASETS.items():
+        step("silver", source, source, lake.path("silver", source),
+             lambda: silver.apply_spec(_staged_dataset(lake, dataset, canonical), silver.SPECS[source]))
     for table, name in warehouse.GOLD_TABLES.items():
-        silver_needed = {"companies": "registry", "bidders": "bidders",
-                         "tenders": "tenders", "orders": "orders"}.get(table)
-        if silver_needed and not sinks.is_complete(spark, lake.path("silver", silver_needed)):
-            continue
-        path = lake.path("gold", name)
-        if not force and table != "orders" and sinks.is_complete(spark, path):
-            report.append(("gold", name, spark.read.parquet(path).count(), "kept"))
-            continue
-        sinks.write_parquet(lake.derive_gold(table), path)
-        report.append(("gold", name, spark.read.parquet(path).count(), "built"))
+        step("gold", name, GOLD_SOURCES.get(table), lake.path("gold", name),
+             lambda: lake.derive_gold(table), keep=table != "orders")
 
     tenders, orders = lake.gold("tenders"), lake.gold("orders")
     merged = suppliers.merge_registry(suppliers.consolidate_suppliers(tenders, orders),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake import sinks
-from procurelake.lake import Lake
+from procurelake.lake import GOLD_SOURCES, Lake
 from procurelake.operators import gold, reports
 from procurelake.plans import sql_rules as _s
 
@@ -33,8 +33,9 @@ GOLD_TABLES = {
 
 def write_silver(lake: Lake, source: str) -> DataFrame:
     """Write one silver table as snappy Parquet and return it."""
-    return sinks.write_and_read(lake.spark, lake.silver_from_staged(source),
-                                lake.path("silver", source))
+    path = lake.path("silver", source)
+    lake.write_layer(source, path, lambda: lake.silver_from_staged(source))
+    return lake.spark.read.parquet(path)
 
 
 def silver_registry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,10 +58,12 @@ def silver_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_silver(Lake.open(spark, source_dir), "tenders")
 
 
-def publish_gold(lake: Lake, table: str, built: DataFrame | None = None) -> DataFrame:
+def publish_gold(lake: Lake, table: str) -> DataFrame:
     """Publish one gold table, replacing any earlier one."""
-    df = built if built is not None else lake.derive_gold(table)
-    return sinks.publish_table(lake.spark, df, GOLD_TABLES[table], lake.path("gold", GOLD_TABLES[table]))
+    name = GOLD_TABLES[table]
+    lake.write_layer(GOLD_SOURCES.get(table), lake.path("gold", name), lambda: lake.derive_gold(table),
+                     lambda df, path: sinks.publish_table(lake.spark, df, name, path))
+    return lake.spark.table(name)
 
 
 def gold_dim_companies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,8 +97,8 @@ def warehouse_build(spark: SparkSession, source_dir: str, force: bool = False) -
     The silver tables are materialized first (complete ones are kept), so
     each gold table is a projection over typed Parquet instead of a fresh
     typing pass over the staged text. A gold table whose folder holds a
-    complete earlier write is re-registered instead of rebuilt, unless
-    ``force``; the order fact is always rebuilt. Counts come from the
+    complete write of the present data is re-registered instead of rebuilt,
+    unless ``force``; the order fact is always rebuilt. Counts come from the
     published files' metadata.
     """
     from procurelake.plans.loads import build_silver
@@ -104,10 +107,11 @@ def warehouse_build(spark: SparkSession, source_dir: str, force: bool = False) -
     build_silver(lake, force)
 
     to_build = [table for table, name in GOLD_TABLES.items()
-                if force or table == "orders" or not sinks.is_complete(spark, lake.path("gold", name))]
+                if force or table == "orders" or not lake.is_current(GOLD_SOURCES.get(table), lake.path("gold", name))]
 
     def write(table: str) -> None:
-        sinks.write_parquet(lake.derive_gold(table), lake.path("gold", GOLD_TABLES[table]))
+        lake.write_layer(GOLD_SOURCES.get(table), lake.path("gold", GOLD_TABLES[table]),
+                         lambda: lake.derive_gold(table))
 
     # Gold tables are independent: their files are written by concurrent
     # jobs, then each is registered in the catalog one after another.

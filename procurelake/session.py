@@ -53,7 +53,10 @@ def shared_root(spark: SparkSession) -> str:
     """Root folder for everything jobs write."""
     root = _conf(spark, ROOT_CONF)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if not (_conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()):
+            spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+        return root
     checkpoint = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/procurelake"
@@ -77,8 +80,11 @@ def saved(df: DataFrame, name: str = "step") -> DataFrame:
 
 
 def lake_root(spark: SparkSession, source_dir: str) -> str:
-    """Per-source lake folder: runs over different inputs never mix."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    """Per-source lake folder: runs over different inputs never mix. Its name
+    comes from the source's full address, whatever folder a run starts in."""
+    source = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    store = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(store.makeQualified(source).toString().encode()).hexdigest()[:10]
     return f"{shared_root(spark)}/lake-{tag}"
 
 

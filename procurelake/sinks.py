@@ -10,8 +10,12 @@ over those folders, and views as temporary views.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
+# Empty file in a layer's folder; its name ends in the identity of the files
+# that the layer was built from.
+INPUTS_MARKER = "_inputs-"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -36,6 +40,27 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of the files under ``path``: it changes when one is added,
+    removed or rewritten. Their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    found = files.agg(F.count(F.lit(1)).alias("n"),
+                      F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).alias("x")).first()
+    return f"{found['n']}-{found['x']}"
+
+
+def mark_inputs(spark: SparkSession, path: str, identity: str) -> None:
+    """Record what a finished layer was built from. Overwriting the layer
+    removes the record."""
+    fs, marker = _fs_path(spark, f"{path.rstrip('/')}/{INPUTS_MARKER}{identity}")
+    fs.create(marker, True).close()
+
+
+def is_current(spark: SparkSession, path: str, identity: str) -> bool:
+    """True when ``path`` holds a whole write of just these inputs."""
+    return is_complete(spark, path) and path_exists(spark, f"{path.rstrip('/')}/{INPUTS_MARKER}{identity}")
+
+
 def size_bytes(spark: SparkSession, path: str) -> int | None:
     """Total bytes under ``path``, or None when it does not exist."""
     fs, hpath = _fs_path(spark, path)

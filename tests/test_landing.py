@@ -134,7 +134,7 @@ def test_stage(spark, landing_dir):
 
     from procurelake.lake import Lake
     lake = Lake.open(spark, landing_dir)
-    staged = spark.read.parquet(lake.path("staging", "ordenes_compra", "oc_2024-01"))
+    staged = landing.staged_table(lake, "ordenes_compra", "oc_2024-01")
     assert staged.columns == ["ID", "Nombre", "Estado", "FechaCreacion", "MontoTotalOC", "source_path"]
     got = sorted(tuple(r)[:5] for r in staged.collect())
     assert got == [
@@ -142,9 +142,9 @@ def test_stage(spark, landing_dir):
         ("1-2-SE24", "Corta", None, None, None),
         ("1-3-SE24", "Larga", "Aceptada", "2024-01-06", "10"),
     ]
-    accented = spark.read.parquet(lake.path("staging", "ordenes_compra", "oc_2024-02")).collect()
+    accented = landing.staged_table(lake, "ordenes_compra", "oc_2024-02").collect()
     assert accented[0]["Nombre"] == "Adquisición café"
-    reg = spark.read.parquet(lake.path("staging", "sii", "nomina_1"))
+    reg = landing.staged_table(lake, "sii", "nomina_1")
     assert reg.columns[:4] == ["rut", "dv", "razón_social", "región"]
     assert sorted(r["rut"] for r in reg.collect()) == ["50000001", "50000002"]
 
@@ -180,8 +180,7 @@ def test_registry_null_tokens_on_request(spark):
     pq.write_table(table, os.path.join(folder, "landing_files.parquet"))
     lake = Lake.open(spark, folder)
     landing_jobs.stage_files(lake, lake.staged("landing_files"), registry_null_tokens=True)
-    rows = sorted(tuple(r)[:3] for r in spark.read.parquet(
-        lake.path("staging", "sii", "nomina_9")).collect())
+    rows = sorted(tuple(r)[:3] for r in landing_jobs.staged_table(lake, "sii", "nomina_9").collect())
     assert rows == [("1", None, None), ("2", None, "na")]
 
 
@@ -190,3 +189,66 @@ def test_accent_across_the_probe_limit_stays_utf8():
 
     data = b"a;b\n" + b"x" * (rawfiles.PROBE_BYTES - 5) + "é;1\n".encode()
     assert rawfiles.guess_encoding(data[: rawfiles.PROBE_BYTES + 4]) == "utf-8"
+
+
+def _land(files, folder=None):
+    """Made-up landed files, {path: bytes}, as a table in a new or given folder."""
+    folder = folder or tempfile.mkdtemp(prefix="landing-")
+    pq.write_table(pa.table({"path": list(files), "content": pa.array(list(files.values()), pa.binary()),
+                             "modified": pa.array([0] * len(files), pa.timestamp("us"))}),
+                   os.path.join(folder, "landing_files.parquet"))
+    return folder
+
+
+def test_stage_odd_files(spark):
+    from procurelake.lake import Lake
+
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("a.csv", "a;b\n" + "1;2\n" * 500)
+    damaged = bytearray(packed.getvalue())
+    damaged[45:60] = bytes(15)  # deliberately corrupted data
+    first, second = "landing/batch-001/oc/007.csv", "landing/batch-002/oc/007.csv"
+    folder = _land({first: b"a_2;A;a;source_path\n1;2;3;4\n", second: b"A;z\n5;6\n",
+                    "landing/batch-001/oc/x.zip": bytes(damaged), "landing/batch-001/oc/x.csv": b"",
+                    "landing/batch-001/oc/y.zip": packed.getvalue(), "landing/batch-001/oc/y.csv": b""})
+    status = {r["path"].split("/", 1)[1]: (r["status"], r["rows"]) for r in landing.stage_raw_files(spark, folder).collect()}
+    assert status == {"batch-001/oc/007.csv": ("ok", 1), "batch-002/oc/007.csv": ("ok", 1),
+                      "batch-001/oc/x.zip": ("failed", None), "batch-001/oc/x.csv": ("failed", None),
+                      "batch-001/oc/y.zip": ("ok", 500), "batch-001/oc/y.csv": ("failed", None)}
+    both = {r["source_path"]: r.asDict() for r in landing.staged_table(Lake.open(spark, folder), "oc", "007").collect()}
+    assert both[first] == {"a_2": "1", "A": "2", "a_3": "3", "source_path_2": "4", "source_path": first, "z": None}
+    assert (both[second]["A"], both[second]["z"], both[second]["a_2"]) == ("5", "6", None)
+
+
+def test_refresh_takes_new_files_and_rejects_drafts(spark):
+    from procurelake.plans import refresh
+
+    def run(**options):
+        report = refresh.raw_to_refined_refresh(spark, folder, tender_columns=3, **options).collect()
+        return {(r["step"], r["object_name"]): (r["rows"], r["status"]) for r in report}
+
+    files = {"landing/batch-001/ordenes_compra/2024/oc_2024-01.csv": b"ID;Nombre\n1;x\n",
+             "landing/batch-001/licitaciones/2024/l.csv": b"CodigoExterno;Codigo;Estado\nt;1;x\n",
+             "landing/batch-001/licitaciones/draft.csv": b"CodigoExterno;Codigo\nu;2\n"}
+    folder = _land(files)
+    first = run()
+    assert first["silver", "orders"] == (1, "built") and first["silver", "tenders"] == (1, "built")
+    assert first["staging", "rejected files"] == (1, "reported")
+    assert run()["silver", "orders"] == (1, "kept")
+    _land(files | {"landing/batch-002/ordenes_compra/2024/oc_2024-02.csv": b"ID;Nombre\n2;y\n3;z\n"}, folder)
+    later = run()
+    assert later["silver", "orders"] == (3, "built") and later["gold", "fact_ordenes_compra"] == (3, "built")
+
+
+def test_reports_follow_a_changed_source(spark, small_dir):
+    from procurelake.plans import warehouse
+
+    registry = pq.read_table(os.path.join(small_dir, "registry_rows.parquet"))
+    folder = tempfile.mkdtemp(prefix="changed-")
+    pq.write_table(registry, os.path.join(folder, "registry_rows.parquet"))
+    warehouse.gold_dim_companies(spark, folder)
+    before = {r["region"]: r["empresas"] for r in warehouse.top_regions(spark, folder).collect()}
+    pq.write_table(pa.concat_tables([registry, registry]), os.path.join(folder, "registry_rows.parquet"))
+    after = {r["region"]: r["empresas"] for r in warehouse.top_regions(spark, folder).collect()}
+    assert after == {region: 2 * n for region, n in before.items()}

@@ -151,11 +151,12 @@ def test_alias_table_join_matches_literal_lookup(spark, sf_dir):
         assert_same(got.select("region"), expected)
 
 
-def test_catalog_counts_lists_published_views(spark, sf_dir):
+def test_catalog_counts_lists_published_objects(spark, small_dir):
     from procurelake.plans import refine
-    refine.refine_warehouse(spark, sf_dir)
-    counts = {r["object_name"]: r for r in refine.catalog_counts(spark, "v_").collect()}
-    assert {"v_fact_licitaciones_clean", "v_fact_ordenes_compra_clean",
-            "v_fact_licitaciones_dated"} <= set(counts)
-    assert counts["v_fact_licitaciones_dated"]["kind"] == "view"
-    assert counts["v_fact_licitaciones_dated"]["rows"] == Lake.open(spark, sf_dir).fact_tenders().count()
+    counts = {r["object_name"]: (r["kind"], r["rows"]) for r in refine.catalog_counts(spark, small_dir).collect()}
+    assert set(counts) == {
+        "dim_calendario", "dim_sii_empresas", "dim_oferentes", "fact_licitaciones", "fact_ordenes_compra",
+        "dim_proveedores_consolidada", "v_fact_licitaciones_clean", "v_fact_ordenes_compra_clean",
+        "v_fact_licitaciones_dated"}
+    assert counts["v_fact_licitaciones_dated"] == ("view", counts["fact_licitaciones"][1])
+    assert counts["dim_calendario"] == ("table", 1826)
