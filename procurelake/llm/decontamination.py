@@ -163,4 +163,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, as they were."""
     leaked = saved(find_leaks(docs, benchmark).select(F.col("node").alias("leaked")).distinct(), "leaked")
-    return docs.join(leaked.hint("shuffle_hash"), node_of(F.col("doc_id"), F.col("text")) == F.col("leaked"), "left_anti")
+    own = node_of(F.col("d.doc_id"), F.col("d.text"))
+    return docs.alias("d").join(leaked.alias("l").hint("shuffle_hash"), own == F.col("l.leaked"), "left_anti")

@@ -103,6 +103,6 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     Rows without words are left out; rows without an id are kept once."""
     taken = mix(docs.where("doc_id IS NOT NULL"), seed).where("taken > 0")
     times = taken.groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("times"))
-    again = docs.join(times.withColumnRenamed("doc_id", "mixed_id"), F.col("doc_id") == F.col("mixed_id"))
-    again = again.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return again.select(*(docs[c] for c in docs.columns)).unionByName(docs.where("doc_id IS NULL"))
+    again = docs.select(F.struct("*").alias("row")).join(times, F.col("row.doc_id") == F.col("doc_id"))
+    again = again.select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("pass")).select("row.*")
+    return again.unionByName(docs.where("doc_id IS NULL"))

@@ -231,15 +231,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document left of each component, all
-    columns as they were. Of rows that repeat both id and text, one stays."""
+    columns as they were. Rows that repeat an id stay or go together; of those
+    that repeat both id and text, one stays."""
     found = saved(near_duplicates(docs), "found")
-    node = node_of(F.col("doc_id"), F.col("text"))
-    dropped = found.where("NOT kept").select(F.col("node").alias("dropped_node")).distinct()
-    left = docs.join(dropped.hint("shuffle_hash"), node == F.col("dropped_node"), "left_anti")
-    again = saved(found.where("kept").groupBy("node").count().where("count > 1")
-                  .select(F.col("node").alias("repeated_node")), "repeated")
+    own = node_of(F.col("d.doc_id"), F.col("d.text")) == F.col("f.node")
+    dropped = found.where("NOT kept").select("node").distinct()
+    left = docs.alias("d").join(dropped.alias("f").hint("shuffle_hash"), own, "left_anti")
+    again = saved(found.where("kept").groupBy("node").count().where("count > 1").select("node"), "repeated").alias("f")
     if again.isEmpty():
         return left
-    repeated = node == F.col("repeated_node")
-    return left.join(again, repeated, "left_anti").unionByName(
-        left.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return left.alias("d").join(again, own, "left_anti").unionByName(
+        left.alias("d").join(again, own, "left_semi").dropDuplicates(["doc_id", "text"]))
