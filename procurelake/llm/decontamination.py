@@ -26,6 +26,8 @@ from procurelake.llm.ids import id_of, node_of
 from procurelake.session import saved, ship_package
 
 WINDOW = 8
+# Items of fewer words are left out: documents hold such phrases by chance.
+LEAST_WORDS = 5
 # An item counts as found with this share of its windows, or this many.
 MIN_SHARE = 0.5
 MIN_WINDOWS = 13
@@ -61,9 +63,14 @@ class _Words(dict):
 
 
 def template_windows(text: str | None, words: _Words, widths: list[int], bitmap: np.ndarray | None = None):
-    """Yields (hash, placeholder values) of each template window of a whole
-    text, with a bitmap only of those that it has. Windows with fewer plain
-    words than placeholders keep their words, as such templates are common."""
+    """Yields (position, hash, placeholder values) of each template window of
+    a whole text. Windows with fewer plain words than placeholders keep their
+    words, as such templates are common.
+
+    With a bitmap, only windows that it has are given. Without one, windows
+    are as wide as ``widths`` and the text allow, and those with placeholders
+    are also given with their words, for copies in capitals.
+    """
     split = (text or "").split()
     if not split:
         return
@@ -74,7 +81,9 @@ def template_windows(text: str | None, words: _Words, widths: list[int], bitmap:
     number, unit, name = kind == 1, (kind == 2) & after_number, (kind == 3) & ~first
     template = np.where(number, _NUM, np.where(unit, _UNIT, np.where(name, _NAME, own)))
     slots = np.r_[0, np.cumsum(number | unit | name)]
-    for width in widths:
+    if bitmap is None:
+        widths = [max((w for w in widths if w <= len(split)), default=0)]
+    for width in filter(None, widths):
         n = len(split) - width + 1
         if n < 1:
             continue
@@ -83,40 +92,43 @@ def template_windows(text: str | None, words: _Words, widths: list[int], bitmap:
             rolled = (rolled ^ (rolled >> np.uint64(29))) * _STEP + template[k : k + n]
             plain = (plain ^ (plain >> np.uint64(29))) * _STEP + own[k : k + n]
         held = slots[width:] - slots[:n]
-        rolled = np.where(2 * held > width, plain, rolled)
-        rolled ^= rolled >> np.uint64(32)
+        worded = 2 * held > width
+        rolled, held = np.where(worded, plain, rolled), np.where(worded, 0, held)
+        rolled, plain = (x ^ (x >> np.uint64(32)) for x in (rolled, plain))
         at = np.arange(n)
         if bitmap is not None:
             bit = rolled % np.uint64(BITMAP_BITS)
             at = np.flatnonzero((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
         for i in at.tolist():
             filled = [split[j].strip(_OUTER).lower() for j in range(i, i + width) if slots[j + 1] > slots[j]] if held[i] else []
-            yield int(rolled[i : i + 1].view(np.int64)[0]), filled
+            yield i, int(rolled[i : i + 1].view(np.int64)[0]), filled
+            if bitmap is None and held[i]:
+                yield i, int(plain[i : i + 1].view(np.int64)[0]), []
 
 
 def _windows(widths: list[int], bitmap: np.ndarray | None):
-    schema = pa.schema([("node", pa.int64()), ("window", pa.int64()), ("filled", pa.list_(pa.string()))])
+    schema = pa.schema([("node", pa.int64()), ("at", pa.int64()), ("window", pa.int64()), ("filled", pa.list_(pa.string()))])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
         for batch in batches:
-            out: tuple[list, list, list] = ([], [], [])
+            out: tuple[list, ...] = ([], [], [], [])
             for node, text in zip(batch["node"].to_pylist(), batch["text"], strict=True):
                 seen = set()
-                for window, filled in template_windows(text.as_py(), words, widths, bitmap):
+                for at, window, filled in template_windows(text.as_py(), words, widths, bitmap):
                     if (key := (window, *filled)) not in seen:
                         seen.add(key)
-                        for column, value in zip(out, (node, window, filled), strict=True):
+                        for column, value in zip(out, (node, at, window, filled), strict=True):
                             column.append(value)
                 if len(out[0]) > 50_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, schema.types, strict=True)], schema=schema)
-                    out = ([], [], [])
+                    out = ([], [], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, schema.types, strict=True)], schema=schema)
 
     return rows
 
 
-_SCHEMA = "node long, window long, filled array<string>"
+_SCHEMA = "node long, at long, window long, filled array<string>"
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -124,7 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id``, ``n_windows`` found, their ``share`` of the item's and the
     ``consistent`` share of its placeholder values, plus ``node``.
 
-    Items shorter than a window are found as a whole. NULL, empty and blank
+    Items shorter than a window are found as a whole, those under
+    ``LEAST_WORDS`` words not at all. NULL, empty and blank
     texts hold nothing and are found nowhere. Items without an id are
     compared too; their ``item_id`` is NULL.
     """
@@ -132,9 +145,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ship_package(spark)
     items = benchmark.select(node_of(F.col("item_id"), F.col("text")).alias("node"), "text")
     sizes = items.select(F.least(F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")), F.lit(WINDOW)).alias("n"))
-    widths = sorted({r.n for r in sizes.where("n > 0").distinct().collect()} | {WINDOW})
+    widths = sorted({r.n for r in sizes.where(F.col("n") >= LEAST_WORDS).distinct().collect()} | {WINDOW})
     known = saved(items.mapInArrow(_windows(widths, None), _SCHEMA), "benchmark")
-    # Short windows only matter for items that have no longer ones.
     bit = F.pmod(F.shiftright("window", 0).cast("decimal(20,0)") + F.lit(str(2**64)).cast("decimal(20,0)"), F.lit(BITMAP_BITS)).cast("long")
     longs = known.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))
@@ -144,10 +156,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = docs.select(node_of(F.col("doc_id"), F.col("text")).alias("node"), "text")
     found = texts.mapInArrow(_windows(widths, bitmap.view(np.uint64)), _SCHEMA)
-    item = known.select(F.col("node").alias("item"), "window", F.col("filled").alias("asked"))
-    hits = saved(found.join(item, "window").select("node", "item", "window", "asked", "filled"), "hits")
-    totals = known.groupBy(F.col("node").alias("item")).agg(F.countDistinct("window").alias("windows"))
-    counts = hits.groupBy("node", "item").agg(F.countDistinct("window").alias("n_windows")).join(totals, "item")
+    item = known.select(F.col("node").alias("item"), F.col("at").alias("place"), "window", F.col("filled").alias("asked"))
+    hits = saved(found.join(item, "window").select("node", "item", "place", "asked", "filled"), "hits")
+    totals = known.groupBy(F.col("node").alias("item")).agg(F.countDistinct("at").alias("windows"))
+    counts = hits.groupBy("node", "item").agg(F.countDistinct("place").alias("n_windows")).join(totals, "item")
     share = F.col("n_windows") / F.col("windows")
     counts = counts.select("node", "item", "n_windows", share.alias("share")).where(
         (F.col("share") >= MIN_SHARE) | (F.col("n_windows") >= MIN_WINDOWS))

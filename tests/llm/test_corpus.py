@@ -115,9 +115,11 @@ def test_toxicity_learns_from_document_labels():
 def test_leaks_with_new_numbers_are_found(spark):
     item = "Anna walks 12 km to school every morning and then Peter drives 30 km back home before the long lunch"
     changed = item.replace("12", "15").replace("30", "44").replace("Peter", "Maria")
-    docs = spark.createDataFrame([(1, f"{prose(6, 40)}. {changed}. {prose(7, 40)}"), (2, prose(8, 90)), (3, None)], "doc_id long, text string")
-    items = spark.createDataFrame([(10, item), (11, None)], "item_id long, text string")
-    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 10)]
+    docs = spark.createDataFrame([(1, f"{prose(6, 40)}. {changed}. {prose(7, 40)}"), (2, prose(8, 90)), (3, None),
+                                  (4, f"{prose(9, 40)} {item.upper()} {prose(10, 40)}")], "doc_id long, text string")
+    # Short items must not make single words of the long one count.
+    items = spark.createDataFrame([(10, item), (11, None), (12, "w1"), (13, "w1 w2 12 w3 none w4")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).orderBy("doc_id").collect()] == [(1, 10), (4, 10)]
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [2, 3]
 
 
