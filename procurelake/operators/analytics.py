@@ -54,10 +54,15 @@ def order_headers(fact_orders: DataFrame) -> DataFrame:
 
 def duplicate_order_lines(order_lines: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Groups of order lines equal in every column but the source file, with
-    at least two rows: the copies and the number of files they came in."""
-    line_cols = [c for c in order_lines.columns if c != file_col]
+    at least two rows: the copies and the number of files they came in.
+
+    Lines are grouped by a digest of their columns, each with its length in
+    front, so that only the digest and the ids move between tasks."""
+    values = [F.coalesce(F.concat_ws(":", F.length(c), c), F.lit("-"))
+              for c in (F.col(f"`{n}`") for n in order_lines.columns if n != file_col)]
     return (
-        order_lines.groupBy(*line_cols)
+        order_lines.select("ID", "IDItem", file_col, F.sha2(F.concat(*values), 256).alias("digest"))
+        .groupBy("ID", "IDItem", "digest")
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(file_col).alias("files"))
         .filter(F.col("copies") >= 2)
         .select("ID", "IDItem", "copies", "files")
@@ -154,15 +159,14 @@ def tender_headers(fact_tenders: DataFrame) -> DataFrame:
 
 def registry_duplicate_ruts(silver_registry: DataFrame) -> DataFrame:
     """Registry bodies on two or more rows, with their distinct rows, years
-    and names."""
-    body = F.col("rut_cuerpo")
-    whole_row = F.struct(*[F.col(f"`{c}`") for c in silver_registry.columns])
+    and names. Equal rows are counted first."""
+    whole_rows = silver_registry.filter(F.col("rut_cuerpo").isNotNull()).groupBy(
+        *[F.col(f"`{c}`") for c in silver_registry.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        silver_registry.filter(body.isNotNull())
-        .groupBy("rut_cuerpo")
+        whole_rows.groupBy("rut_cuerpo")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct(whole_row).alias("distinct_rows"),
+            F.sum("_copies").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
             F.countDistinct("anio_comercial").alias("years"),
             F.countDistinct("razon_social").alias("names"),
         )

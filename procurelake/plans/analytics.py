@@ -4,6 +4,8 @@ approximate statistics, the current company state and bidder sampling."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from procurelake.lake import Lake
 from procurelake.operators import analytics, entities, registry, reports, sampling, silver
 from procurelake.plans import sql_rules as _s
 from procurelake.session import shared_root
+from procurelake.sources import tables
 
 
 def order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,13 +95,38 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 CURRENT_STATE_TABLE = "empresas_estado_actual"
 
 
+def merge_company_state(lake: Lake) -> str:
+    """Merge registry files that no earlier run merged into the current state
+    of the companies and return its folder.
+
+    Each merge writes a new state next to the list of the files in it, the
+    state last, so a stopped run leaves the one before in force and no file
+    counts twice. When a merged file has changed or gone, the state is built
+    anew from all files.
+    """
+    spark, base = lake.spark, lake.path("refined", CURRENT_STATE_TABLE)
+    states = sorted(p for p in sinks.list_children(spark, base) if sinks.is_complete(spark, f"{p}/companies"))
+    present = sinks.source_files(spark, tables.source_path(lake.source_dir, "registry_rows"))
+    new = f"{base}/state-{time.time_ns():020d}"
+    sinks.write_parquet(present, f"{new}/files")
+    pending, state = spark.read.parquet(f"{new}/files"), None
+    if states:
+        merged = spark.read.parquet(f"{states[-1]}/files")
+        if merged.join(pending, pending.columns, "left_anti").isEmpty():
+            pending = pending.join(merged, pending.columns, "left_anti")
+            if pending.isEmpty():
+                return f"{states[-1]}/companies"
+            state = spark.read.parquet(f"{states[-1]}/companies")
+    rows = lake.staged("registry_rows").withColumn("file", F.col("_metadata.file_path"))
+    batch = silver.silver_registry(rows.join(pending.select("file"), "file", "left_semi").drop("file"))
+    sinks.write_parquet(registry.upsert_companies(state, batch), f"{new}/companies")
+    return f"{new}/companies"
+
+
 def company_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current row per company, built by upserting all yearly listings into
-    an empty state and published as a table."""
-    lake = Lake.open(spark, source_dir)
-    state = registry.upsert_companies(None, lake.silver_registry())
-    return sinks.publish_table(spark, state, CURRENT_STATE_TABLE,
-                               lake.path("refined", CURRENT_STATE_TABLE))
+    """Current row per company: new registry files are merged into the state
+    that earlier runs left, which is published as a table."""
+    return sinks.register_table(spark, CURRENT_STATE_TABLE, merge_company_state(Lake.open(spark, source_dir)))
 
 
 def bidder_unpack(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -165,7 +165,7 @@ def incremental_load(lake: Lake, staged: DataFrame, transform, name: str,
     if pending.limit(1).count() > 0:
         rows = transform(staged.join(pending, "source_file", "left_semi"))
         keyed = rows.withColumn("file_key", F.xxhash64("source_file"))
-        (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (keyed.hint("rebalance", "file_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_key").parquet(data_path))
         (pending.withColumn("loaded_at", F.current_timestamp())
          .write.mode("append").parquet(loaded_path))
@@ -188,10 +188,12 @@ def order_incremental_load(spark: SparkSession, source_dir: str,
 def write_orders_by_month(silver_orders: DataFrame, path: str) -> None:
     """Write silver orders partitioned by creation year and month; rows with
     no creation date share the partition whose year and month are NULL.
-    Only the partitions present in ``silver_orders`` are replaced."""
+    Only the partitions present in ``silver_orders`` are replaced. Rows are
+    gathered by partition first, large ones over several tasks, so a task
+    doesn't write a small file to each month."""
     created = F.col("FechaCreacion")
     (silver_orders.withColumn("year", F.year(created)).withColumn("month", F.month(created))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
 
 

@@ -40,3 +40,14 @@ def spend_by_company_size(spark: SparkSession, source_dir: str) -> DataFrame:
 def tender_award_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from closing to award, and late awards, per buying organisation."""
     return market.tender_award_delays(Lake.open(spark, source_dir).fact_tenders())
+
+
+def co_bidding_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies that meet in the same tenders, and how often each wins."""
+    return market.co_bidding_pairs(Lake.open(spark, source_dir).dim_bidders())
+
+
+def procurement_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly indicators of purchases, tenders and competition."""
+    lake = Lake.open(spark, source_dir)
+    return market.procurement_kpis(dedup_lines(lake.silver_orders()), lake.fact_tenders(), lake.dim_bidders())

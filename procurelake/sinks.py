@@ -40,6 +40,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def source_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``length`` and ``modified`` of each file under ``path``,
+    without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(F.col("_metadata.file_path").alias("file"), "length", F.col("modificationTime").alias("modified"))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of the files under ``path``: it changes when one is added,
     removed or rewritten. Their contents are not read."""

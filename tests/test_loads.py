@@ -12,7 +12,8 @@ from compare import assert_same
 from procurelake import sinks
 from procurelake.lake import Lake
 from procurelake.operators.silver import ORDERS, apply_spec
-from procurelake.plans import loads
+from procurelake.plans import analytics, loads
+from procurelake.sources import tables
 from procurelake.streaming import orders as streams
 
 
@@ -160,3 +161,21 @@ def test_stream_monthly_counts_survive_restart(spark, split_source):
                               F.month("FechaCreacion").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("ID").alias("orders"))
     assert_same(got, expected)
+
+
+def test_company_state_merges_each_file_once(spark, tmp_path):
+    columns = ", ".join(f"{c} string" for c in tables.REGISTRY_COLUMNS)
+    folder = f"{tmp_path}/registry_rows.parquet"
+
+    def land(name, *listings):
+        rows = [{"rut": rut, "dv": "5", "razon_social": name, "anio_comercial": year} for rut, year in listings]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(folder)
+
+    def state():
+        found = analytics.company_current_state(spark, str(tmp_path)).collect()
+        return {r["rut_cuerpo"]: (r["razon_social"], r["listings"]) for r in found}
+
+    land("first", ("11", "2022"), ("12", "2023"))
+    assert state() == state() == {11: ("first", 1), 12: ("first", 1)}
+    land("second", ("11", "2023"), ("12", "2022"), ("13", None))
+    assert state() == state() == {11: ("second", 2), 12: ("first", 2), 13: ("second", 1)}

@@ -78,3 +78,22 @@ def test_award_delays(spark):
         "codigo_externo string, organismo string, FechaCierre timestamp_ntz, FechaAdjudicacion timestamp_ntz, "
         "FechaEstimadaAdjudicacion timestamp_ntz")
     assert rows(market.tender_award_delays(facts)) == {("X", 2, 1.0, 2, 1), (None, 1, None, 0, 0)}
+
+
+def test_co_bidding(spark):
+    bids = spark.createDataFrame([
+        ("t", 2, "si"), ("t", 2, "No"), ("t", 1, "NO"), ("t", 1, None), ("t", 3, " 1 "), ("u", 1, "Si"), ("u", 2, "true"),
+        ("v", 1, "Si"), (None, 1, "Si"), (None, 2, "Si"), ("t", None, "Si")],
+        "id_licitacion string, rut_cuerpo long, adjudicado string")
+    assert rows(market.co_bidding_pairs(bids)) == {(1, 2, 2, 1, 2), (1, 3, 1, 0, 1), (2, 3, 1, 1, 1)}
+
+
+def test_kpis(spark, lines):
+    orders = lines.selectExpr("*", "7L AS RutUnidadCompra_cuerpo")
+    tenders = spark.createDataFrame([
+        ("t", day("2024-01-01"), day("2024-02-01")), ("t", None, None), ("u", day("2024-05-01"), None),
+        ("v", day("2023-05-01"), None), ("w", None, None)],
+        "codigo_externo string, FechaPublicacion timestamp_ntz, FechaAdjudicacion timestamp_ntz")
+    bids = spark.createDataFrame([("t", 1), ("t", 1), ("u", 1), ("u", 2), ("u", None), ("x", 3)], "id_licitacion string, rut_cuerpo long")
+    assert rows(market.procurement_kpis(orders, tenders, bids)) == {
+        (2024, 2, 1, 4, 12.0, 2, 0.5, 1.5, 0.5), (2023, None, None, None, None, 1, 0.0, None, None)}
