@@ -3,9 +3,11 @@
 Texts become templates: numbers, the units after them and capitalised names
 inside a sentence turn into typed placeholders, other words lose case and
 outer punctuation. Hashes of template windows are joined between benchmark
-and documents, and the values in the placeholders are compared: in a copy
-with new numbers or names, each value of the item maps to one value of the
-document throughout. Unrelated texts that share a template don't do that.
+and documents. Windows that lie equally far apart in both belong to one
+alignment, and the values in its placeholders are compared: in a copy with new
+numbers or names, each value of the item maps to one value of the document
+throughout. Unrelated texts that share a template don't do that. Parallel
+sentences and further variants of an item give alignments of their own.
 
 Before the join, documents drop windows that miss a bitmap of the benchmark's
 hashes. Its size is fixed, whatever the benchmark's.
@@ -14,7 +16,8 @@ hashes. Its size is fixed, whatever the benchmark's.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -114,12 +117,9 @@ def _windows(widths: list[int], bitmap: np.ndarray | None):
         for batch in batches:
             out: tuple[list, ...] = ([], [], [], [])
             for node, text in zip(batch["node"].to_pylist(), batch["text"], strict=True):
-                seen = set()
                 for at, window, filled in template_windows(text.as_py(), words, widths, bitmap):
-                    if (key := (window, *filled)) not in seen:
-                        seen.add(key)
-                        for column, value in zip(out, (node, at, window, filled), strict=True):
-                            column.append(value)
+                    for column, value in zip(out, (node, at, window, filled), strict=True):
+                        column.append(value)
                 if len(out[0]) > 50_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, schema.types, strict=True)], schema=schema)
                     out = ([], [], [], [])
@@ -130,6 +130,59 @@ def _windows(widths: list[int], bitmap: np.ndarray | None):
 
 _SCHEMA = "node long, at long, window long, filled array<string>"
 
+Values = tuple[list[str], list[str]]  # an item's and a document's, of one window
+
+
+def consistency(windows: Iterable[Values]) -> float:
+    """Share of the item's placeholder values that map to one value
+    throughout. Windows with the item's own values are consistent."""
+    maps: dict[str, Counter] = defaultdict(Counter)
+    same = every = 0
+    for asked, filled in windows:
+        every += len(asked)
+        if asked == filled:
+            same += len(asked)
+        else:
+            for a, f in zip(asked, filled, strict=False):
+                maps[a][f] += 1
+    return (same + sum(max(c.values()) for c in maps.values())) / every if every else 1.0
+
+
+def best_match(hits: Iterable[tuple[int, int, list[str], list[str]]], windows: int) -> tuple[int, float] | None:
+    """Windows found and their consistency, from (place in the item, place in
+    the document, values of both) of all equal templates. None if the item,
+    of so many ``windows``, isn't in the document.
+
+    Each alignment is judged alone, and the consistent ones also together, as
+    an added or missing word splits a copy."""
+    alignments: dict[int, dict[int, Values]] = defaultdict(dict)
+    for place, at, asked, filled in hits:
+        row = alignments[at - place]
+        if place not in row or asked == filled:
+            row[place] = asked, filled
+    good = [row for row in alignments.values() if consistency(row.values()) >= MIN_CONSISTENT]
+    together: dict[int, Values] = {}
+    for row in sorted(good, key=len):
+        together |= row
+    found = [(len(row), consistency(row.values())) for row in (together, *good)]
+    return max((f for f in found if f[1] >= MIN_CONSISTENT and (f[0] >= MIN_SHARE * windows or f[0] >= MIN_WINDOWS)), default=None)
+
+
+_FOUND = "node long, item long, n_windows long, share double, consistent double"
+
+
+def _found_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for node, item, windows, hits in zip(*(batch[c] for c in ("node", "item", "windows", "hits")), strict=True):
+            total = windows.as_py()
+            if match := best_match((tuple(h.values()) for h in hits.as_py()), total):
+                rows.append((node.as_py(), item.as_py(), match[0], match[0] / total, match[1]))
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        types = [pa.int64()] * 3 + [pa.float64()] * 2
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                         ["node", "item", "n_windows", "share", "consistent"])
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each benchmark item found in a document: ``doc_id``,
@@ -157,19 +210,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(node_of(F.col("doc_id"), F.col("text")).alias("node"), "text")
     found = texts.mapInArrow(_windows(widths, bitmap.view(np.uint64)), _SCHEMA)
     item = known.select(F.col("node").alias("item"), F.col("at").alias("place"), "window", F.col("filled").alias("asked"))
-    hits = saved(found.join(item, "window").select("node", "item", "place", "asked", "filled"), "hits")
     totals = known.groupBy(F.col("node").alias("item")).agg(F.countDistinct("at").alias("windows"))
-    counts = hits.groupBy("node", "item").agg(F.countDistinct("place").alias("n_windows")).join(totals, "item")
-    share = F.col("n_windows") / F.col("windows")
-    counts = counts.select("node", "item", "n_windows", share.alias("share")).where(
-        (F.col("share") >= MIN_SHARE) | (F.col("n_windows") >= MIN_WINDOWS))
-    pairs = hits.select("node", "item", F.explode(F.arrays_zip("asked", "filled")).alias("slot"))
-    pairs = pairs.groupBy("node", "item", "slot.asked", "slot.filled").count()
-    slots = pairs.groupBy("node", "item", "asked").agg(F.max("count").alias("same"), F.sum("count").alias("all"))
-    slots = slots.groupBy("node", "item").agg((F.sum("same") / F.sum("all")).alias("consistent"))
-    return counts.join(slots, ["node", "item"], "left").select(
-        id_of(F.col("node")).alias("doc_id"), id_of(F.col("item")).alias("item_id"), "n_windows", "share",
-        F.coalesce("consistent", F.lit(1.0)).alias("consistent"), "node").where(F.col("consistent") >= MIN_CONSISTENT)
+    hits = found.join(item, "window").groupBy("node", "item").agg(
+        F.collect_list(F.struct("place", "at", "asked", "filled")).alias("hits"))
+    return hits.join(totals, "item").mapInArrow(_found_rows, _FOUND).select(
+        id_of(F.col("node")).alias("doc_id"), id_of(F.col("item")).alias("item_id"), "n_windows", "share", "consistent", "node")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

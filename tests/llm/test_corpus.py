@@ -123,6 +123,18 @@ def test_leaks_with_new_numbers_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [2, 3]
 
 
+def test_leaks_with_parallel_sentences_are_found(spark):
+    # Made-up exercises.
+    sales = "On {} it sold {} loaves and {} rolls."
+    item = " ".join(sales.format(*x) for x in (("Monday", 12, 31), ("Tuesday", 14, 28), ("Friday", 9, 40), ("Sunday", 22, 17)))
+    variants = [re.sub(r"\d+", lambda m, k=k: str(int(m[0]) * k + k), item) for k in (3, 5, 7)]
+    docs = spark.createDataFrame([(1, f"{prose(6, 40)}. {item} {prose(7, 40)}"), (2, " ".join([*variants, item])),
+                                  (3, prose(8, 90))], "doc_id long, text string")
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = decontamination.find_leaks(docs, items).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.share, r.consistent) for r in found] == [(1, 1.0, 1.0), (2, 1.0, 1.0)]
+
+
 def test_main_text():
     html = ("<nav><a href=x>Menu</a></nav><article><h1>T &amp; U</h1><p>one <b>two</b><br>three<p>four</article>"
             "<div class='comments'>me too</div><footer>f</footer><script>var a='</p>'</script>")
