@@ -3,7 +3,8 @@
 Markup is stripped to one line for each block (paragraph, heading, list item
 and the like). A line counts with the length of its text outside links, and
 with nothing when it stands in a menu, footer, sidebar, notice, advert, form
-or comment section. Sums over sliding windows of lines surge where the main
+or comment section. Forms and class words don't mark a wrapper of the page's
+article or of most of its text. Sums over sliding windows of lines surge where the main
 text begins and dive where it ends; the text between such points is kept.
 Where a page marks its article, the windows run over the article alone and
 any text surges.
@@ -12,8 +13,10 @@ any text surges.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,8 +28,14 @@ WINDOW_LINES = 3
 # A window surges with this many characters, or half of the fullest window's.
 SURGE_CHARS = 80
 
+# A wrapper isn't aside with this share of the text, if fewer characters stand
+# outside. Where more do, it may be a long comment section below an article.
+MOST_TEXT = 0.8
+OUTSIDE_CHARS = 500
+
+HEAD = frozenset("base link meta script style noscript template title".split())
 SILENT = frozenset("head script style noscript template svg math iframe object select textarea button title".split())
-ASIDE = frozenset("nav footer aside form dialog menu header".split())
+ASIDE = frozenset("nav footer aside dialog menu header".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,42 +45,77 @@ consent cookie cookies disqus disclaimer footer header login menu modal nav navb
 pagination popup promo promoted related replies reply respond search share sharing sidebar signup skip social sponsor
 sponsored subscribe toolbar widget widgets contentinfo complementary alert""".split())
 _MARKS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-sidebar and no-comments tell what an element holds.
+_HOLDS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
+
+
+class _State(NamedTuple):
+    """What holds from an open tag on. ``wrappers`` and ``articles`` are
+    numbers of the elements around: those that a form or class word marks,
+    and article or main elements."""
+
+    tag: str = ""
+    silent: bool = False
+    aside: bool = False
+    wrappers: tuple[int, ...] = ()
+    articles: tuple[int, ...] = ()
+
+
+class _Line(NamedTuple):
+    text: str
+    own: int  # characters outside links
+    state: _State
 
 
 class _Lines(HTMLParser):
-    """Collects (text, characters outside links, in an article) of blocks."""
+    """Collects the lines of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag; silent, aside, article from here on
-        self.lines: list[tuple[str, int, bool]] = []
+        self.open: list[_State] = []
+        self.lines: list[_Line] = []
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
+        self.elements = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, _, aside, article = self.state()
-            self.lines.append((text, 0 if aside else max(0, len(text) - self.linked), article))
+            self.lines.append(_Line(text, max(0, len(text) - self.linked), self.state()))
         self.parts, self.linked = [], 0
 
-    def state(self) -> tuple[str, bool, bool, bool]:
-        return self.open[-1] if self.open else ("", False, False, False)
+    def state(self) -> _State:
+        return self.open[-1] if self.open else _State()
+
+    def end_head(self, tag: str) -> None:
+        """The end tag of head may be missing: body and what can't stand in
+        a head end it."""
+        if tag == "body":
+            self.open = [s for s in self.open if s.tag == "html"]
+        elif self.state().tag == "head" and tag not in HEAD:
+            self.open.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
+        if any(s.tag == "head" for s in self.open[:2]):
+            self.end_head(tag)
         self.in_link |= tag == "a"
         if tag in VOID or tag in ("p", "li", "a"):
             # Their end tags may be missing; marks on a paragraph are rare.
             return
-        _, silent, aside, article = self.state()
-        marks = {w.lower() for k, v in attrs if k in ("class", "id", "role") for w in _MARKS.findall(v or "")}
-        aside |= tag in ASIDE and not (tag == "header" and article) or tag not in ("html", "body", "article", "main") and bool(marks & ASIDE_WORDS)
-        self.open.append((tag, silent or tag in SILENT, aside, article or tag in ("article", "main")))
+        _, silent, aside, wrappers, articles = self.state()
+        self.elements += 1
+        aside |= tag in ASIDE and not (tag == "header" and bool(articles))
+        marks = {w.lower() for k, v in attrs if k in ("class", "id", "role") for w in _MARKS.findall(_HOLDS.sub("", v or ""))}
+        if tag == "form" or tag not in ("html", "body", "article", "main") and marks & ASIDE_WORDS:
+            wrappers += (self.elements,)
+        if tag == "main" or tag == "article" and not (articles and marks & ASIDE_WORDS):
+            articles += (self.elements,)
+        self.open.append(_State(tag, silent or tag in SILENT, aside, wrappers, articles))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -79,19 +123,45 @@ class _Lines(HTMLParser):
         if tag == "a":
             self.in_link = False
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
-            if self.open[i][0] in BLOCKS and tag not in BLOCKS:
+            if self.open[i].tag in BLOCKS and tag not in BLOCKS:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.state()[1]:
+        if self.state().tag == "head" and data.strip():
+            self.open.pop()
+        if not self.state().silent:
             self.parts.append(data)
             if self.in_link:
                 self.linked += len(" ".join(data.split()))
 
 
+def _aside(lines: list[_Line]) -> list[bool]:
+    """Whether each line stands outside the main text by its marks."""
+    sizes: Counter = Counter()
+    inside: Counter = Counter()
+    for line in lines:
+        if not line.state.aside:
+            sizes.update(dict.fromkeys(line.state.articles, line.own))
+            inside.update(dict.fromkeys(line.state.wrappers, line.own))
+    largest = max(sizes.values(), default=0)
+    # The innermost element with most of the largest one's text: main may hold the article.
+    article = max((n for n in sizes if 2 * sizes[n] > largest), default=0)
+    kept = {w for line in lines if article in line.state.articles for w in line.state.wrappers if w < article}
+    free = lambda: sum(line.own for line in lines if not line.state.aside and kept.issuperset(line.state.wrappers))
+    outside = free()
+    # Outer wrappers come first, so that inner ones are held against what those leave.
+    for wrapper in sorted(inside, key=lambda w: (-inside[w], w)):
+        if outside >= OUTSIDE_CHARS or not inside[wrapper]:
+            break
+        if wrapper not in kept and inside[wrapper] >= MOST_TEXT * (inside[wrapper] + outside):
+            kept.add(wrapper)
+            outside = free()
+    return [line.state.aside or not kept.issuperset(line.state.wrappers) for line in lines]
+
+
 def main_text(html: str | None) -> str:
     """Main text of a whole page: its blocks in order, joined by two line
     feeds. Empty for NULL and for pages without text of their own."""
@@ -99,8 +169,10 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    marked = any(own and article for _, own, article in parser.lines)
-    own = [n if article or not marked else 0 for _, n, article in parser.lines]
+    aside = _aside(parser.lines)
+    own = [0 if out else line.own for line, out in zip(parser.lines, aside, strict=True)]
+    marked = any(n and line.state.articles for line, n in zip(parser.lines, own, strict=True))
+    own = [n if line.state.articles or not marked else 0 for line, n in zip(parser.lines, own, strict=True)]
     sums = [0, *accumulate(own)]
     n = len(own)
     windows = [sums[min(n, i + WINDOW_LINES)] - sums[i] for i in range(n)]
@@ -114,7 +186,7 @@ def main_text(html: str | None) -> str:
         if region and max(windows[j] for j in region) >= surge:
             kept += [j for j in region if own[j]]
         region = []
-    return "\n\n".join(parser.lines[j][0] for j in kept)
+    return "\n\n".join(parser.lines[j].text for j in kept)
 
 
 def extracted(html: Column) -> Column:

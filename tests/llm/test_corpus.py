@@ -142,6 +142,18 @@ def test_main_text():
     assert html_text.main_text(None) == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form id=aspnetForm>{}</form>", "<body><form><nav>Menu</nav><article>{}</article></form>",
+    "<div class='content has-sidebar'>{}</div>", "<div id=page class=no-comments><main>{}</main></div>",
+    "<main><div class='widget-layout'><article>{}</article></div></main>", "<div class='share-page'>{}</div><p>Imprint",
+    "<html><head><title>T</title><body>{}", "<head><meta charset=utf-8><div>{}</div>"])
+def test_wrappers_do_not_silence_the_main_text(page):
+    text = prose(11, 80)
+    comments = f"<div class=comments><p>{prose(12, 60)}</p></div>"
+    assert html_text.main_text(page.format(f"<p>{text}</p>{comments}")).split("\n\n")[0] == text
+    assert prose(12, 60) not in html_text.main_text(page.format(f"<p>{text}</p>{comments}"))
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a.b.org/x", "<p>é</p>"), (2, "http://c.org/", "<p>é</p>"), (3, None, None)],
                                   "page_id long, url string, html string")
