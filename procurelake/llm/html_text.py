@@ -5,9 +5,9 @@ and the like). A line counts with the length of its text outside links, and
 with nothing when it stands in a menu, footer, sidebar, notice, advert, form
 or comment section. Forms and class words don't mark a wrapper of the page's
 article or of most of its text. Sums over sliding windows of lines surge where the main
-text begins and dive where it ends; the text between such points is kept.
-Where a page marks its article, the windows run over the article alone and
-any text surges.
+text begins and dive where it ends; the text between such points is kept,
+lines of links included. Where a page marks its article, the windows run over
+the article alone and any text surges; no line of it is left out as links.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ SILENT = frozenset("head script style noscript template svg math iframe object s
 ASIDE = frozenset("nav footer aside dialog menu header".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that mark what isn't main text.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
@@ -138,8 +139,9 @@ class _Lines(HTMLParser):
                 self.linked += len(" ".join(data.split()))
 
 
-def _aside(lines: list[_Line]) -> list[bool]:
-    """Whether each line stands outside the main text by its marks."""
+def _judged(lines: list[_Line]) -> tuple[list[bool], int]:
+    """Whether each line stands outside the main text by its marks, and the
+    number of the page's article, 0 without one."""
     sizes: Counter = Counter()
     inside: Counter = Counter()
     for line in lines:
@@ -159,7 +161,7 @@ def _aside(lines: list[_Line]) -> list[bool]:
         if wrapper not in kept and inside[wrapper] >= MOST_TEXT * (inside[wrapper] + outside):
             kept.add(wrapper)
             outside = free()
-    return [line.state.aside or not kept.issuperset(line.state.wrappers) for line in lines]
+    return [line.state.aside or not kept.issuperset(line.state.wrappers) for line in lines], article
 
 
 def main_text(html: str | None) -> str:
@@ -169,24 +171,28 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    aside = _aside(parser.lines)
-    own = [0 if out else line.own for line, out in zip(parser.lines, aside, strict=True)]
-    marked = any(n and line.state.articles for line, n in zip(parser.lines, own, strict=True))
-    own = [n if line.state.articles or not marked else 0 for line, n in zip(parser.lines, own, strict=True)]
+    lines = parser.lines
+    aside, article = _judged(lines)
+    marked = any(line.own and line.state.articles and not out for line, out in zip(lines, aside, strict=True))
+    within = [not out and (not marked or bool(line.state.articles)) for line, out in zip(lines, aside, strict=True)]
+    own = [line.own if inside else 0 for line, inside in zip(lines, within, strict=True)]
     sums = [0, *accumulate(own)]
     n = len(own)
     windows = [sums[min(n, i + WINDOW_LINES)] - sums[i] for i in range(n)]
     surge = 1 if marked else min(SURGE_CHARS, max(windows, default=0) / 2)
-    kept, region = [], []
+    kept = {j for j in range(n) if marked and within[j] and article in lines[j].state.articles}
+    region: list[int] = []
     for i in range(n + 1):
         if i < n and windows[i]:
             region.append(i)
             continue
         # A dive: no text of its own in the whole window.
         if region and max(windows[j] for j in region) >= surge:
-            kept += [j for j in region if own[j]]
+            # Windows look ahead: of the lines before the text, only headings belong to it.
+            first = next(j for j in region if own[j])
+            kept.update(j for j in region if within[j] and (j >= first or lines[j].state.tag in HEADINGS))
         region = []
-    return "\n\n".join(parser.lines[j].text for j in kept)
+    return "\n\n".join(lines[j].text for j in sorted(kept))
 
 
 def extracted(html: Column) -> Column:

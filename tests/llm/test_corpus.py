@@ -154,6 +154,14 @@ def test_wrappers_do_not_silence_the_main_text(page):
     assert prose(12, 60) not in html_text.main_text(page.format(f"<p>{text}</p>{comments}"))
 
 
+def test_lines_of_links_in_the_main_text_stay():
+    text, links = prose(13, 40), "".join(f"<li><a href=x>Source {i}</a>" for i in range(6))
+    page = f"<ul><li><a href=x>Start</a></ul><{{0}}><h2><a href=x>Title</a></h2><p>{text}<p><a href=x>See also</a><p>{text}{{1}}</{{0}}>"
+    between = ["Title", text, "See also", text]
+    assert html_text.main_text(page.format("div", "")).split("\n\n") == between
+    assert html_text.main_text(page.format("article", f"<ol>{links}</ol>")).split("\n\n") == between + [f"Source {i}" for i in range(6)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a.b.org/x", "<p>é</p>"), (2, "http://c.org/", "<p>é</p>"), (3, None, None)],
                                   "page_id long, url string, html string")
