@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,11 @@ from procurelake.session import saved, ship_package
 WINDOW = 8
 # Items of fewer words are left out: documents hold such phrases by chance.
 LEAST_WORDS = 5
-# An item counts as found with this share of its windows, or this many.
+# An item counts as found with this share of its windows, this many, or a run
+# of adjoining ones: six windows are 13 words in a row.
 MIN_SHARE = 0.5
 MIN_WINDOWS = 13
+MIN_RUN = 6
 # Share of placeholder values that must map to one value throughout.
 MIN_CONSISTENT = 0.5
 BITMAP_BITS = 2**22
@@ -148,15 +151,24 @@ def consistency(windows: Iterable[Values]) -> float:
     return (same + sum(max(c.values()) for c in maps.values())) / every if every else 1.0
 
 
+def _runs(row: dict[int, Values]) -> Iterator[list[Values]]:
+    """The windows of each run of adjoining places that is long enough."""
+    for _, run in groupby(enumerate(sorted(row)), lambda x: x[1] - x[0]):
+        places = [place for _, place in run]
+        if len(places) >= MIN_RUN:
+            yield [row[place] for place in places]
+
+
 def best_match(hits: Iterable[tuple[int, int, list[str], list[str]]], windows: int) -> tuple[int, float] | None:
     """Windows found and their consistency, from (place in the item, place in
     the document, values of both) of all equal templates. None if the item,
     of so many ``windows``, isn't in the document.
 
     Each alignment is judged alone, and the consistent ones also together, as
-    an added or missing word splits a copy."""
+    an added or missing word splits a copy. Runs are judged whole, and their
+    verbatim parts alone."""
     alignments: dict[int, dict[int, Values]] = defaultdict(dict)
-    for place, at, asked, filled in hits:
+    for place, at, asked, filled in sorted(hits):
         row = alignments[at - place]
         if place not in row or asked == filled:
             row[place] = asked, filled
@@ -165,7 +177,11 @@ def best_match(hits: Iterable[tuple[int, int, list[str], list[str]]], windows: i
     for row in sorted(good, key=len):
         together |= row
     found = [(len(row), consistency(row.values())) for row in (together, *good)]
-    return max((f for f in found if f[1] >= MIN_CONSISTENT and (f[0] >= MIN_SHARE * windows or f[0] >= MIN_WINDOWS)), default=None)
+    found = [f for f in found if f[0] >= MIN_SHARE * windows or f[0] >= MIN_WINDOWS]
+    for row in alignments.values():
+        verbatim = {place: values for place, values in row.items() if values[0] == values[1]}
+        found += [(len(run), consistency(run)) for part in (row, verbatim) for run in _runs(part)]
+    return max((f for f in found if f[1] >= MIN_CONSISTENT), default=None)
 
 
 _FOUND = "node long, item long, n_windows long, share double, consistent double"

@@ -135,6 +135,14 @@ def test_leaks_with_parallel_sentences_are_found(spark):
     assert [(r.doc_id, r.share, r.consistent) for r in found] == [(1, 1.0, 1.0), (2, 1.0, 1.0)]
 
 
+def test_excerpts_of_13_words_are_found(spark):
+    item = prose(14, 60)
+    cut = lambda n: f"{prose(15, 30)} {' '.join(item.split()[20 : 20 + n])} {prose(16, 30)}"
+    docs = spark.createDataFrame([(1, cut(13)), (2, cut(19)), (3, cut(12))], "doc_id long, text string")
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs, items).collect()) == [1, 2]
+
+
 def test_main_text():
     html = ("<nav><a href=x>Menu</a></nav><article><h1>T &amp; U</h1><p>one <b>two</b><br>three<p>four</article>"
             "<div class='comments'>me too</div><footer>f</footer><script>var a='</p>'</script>")
