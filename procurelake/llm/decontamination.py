@@ -30,7 +30,8 @@ from procurelake.llm.ids import id_of, node_of
 from procurelake.session import saved, ship_package
 
 WINDOW = 8
-# Items of fewer words are left out: documents hold such phrases by chance.
+# Items of fewer words count only where they fill a line or sentence of their
+# own: documents hold such phrases by chance.
 LEAST_WORDS = 5
 # An item counts as found with this share of its windows, this many, or a run
 # of adjoining ones: six windows are 13 words in a row.
@@ -68,14 +69,24 @@ class _Words(dict):
         return value
 
 
-def template_windows(text: str | None, words: _Words, widths: list[int], bitmap: np.ndarray | None = None):
+def _known(hashes: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
+    """Whether the bitmap has each hash; without one, all are known."""
+    if bitmap is None:
+        return np.ones(len(hashes), bool)
+    bit = hashes % np.uint64(BITMAP_BITS)
+    return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def template_windows(text: str | None, words: _Words, widths: Iterable[int] = (), bitmap: np.ndarray | None = None):
     """Yields (position, hash, placeholder values) of each template window of
     a whole text. Windows with fewer plain words than placeholders keep their
-    words, as such templates are common.
+    words, as such templates are common. Those with placeholders are also
+    given with their words: copies in capitals or after a heading have other
+    templates.
 
-    With a bitmap, only windows that it has are given. Without one, windows
-    are as wide as ``widths`` and the text allow, and those with placeholders
-    are also given with their words, for copies in capitals.
+    With a bitmap, only windows that it has are given, of all ``widths``, and
+    short ones only where they fill a line or sentence. Without one, windows
+    are as wide as the text allows.
     """
     split = (text or "").split()
     if not split:
@@ -88,8 +99,13 @@ def template_windows(text: str | None, words: _Words, widths: list[int], bitmap:
     template = np.where(number, _NUM, np.where(unit, _UNIT, np.where(name, _NAME, own)))
     slots = np.r_[0, np.cumsum(number | unit | name)]
     if bitmap is None:
-        widths = [max((w for w in widths if w <= len(split)), default=0)]
-    for width in filter(None, widths):
+        widths = [min(len(split), WINDOW)]
+    ends = starts = first
+    if min(widths, default=WINDOW) < LEAST_WORDS:
+        ends = (values & _ENDS) > 0
+        ends[np.cumsum([n for line in text.splitlines() if (n := len(line.split()))]) - 1] = True
+        starts = np.r_[True, ends[:-1]]
+    for width in widths:
         n = len(split) - width + 1
         if n < 1:
             continue
@@ -101,18 +117,17 @@ def template_windows(text: str | None, words: _Words, widths: list[int], bitmap:
         worded = 2 * held > width
         rolled, held = np.where(worded, plain, rolled), np.where(worded, 0, held)
         rolled, plain = (x ^ (x >> np.uint64(32)) for x in (rolled, plain))
-        at = np.arange(n)
-        if bitmap is not None:
-            bit = rolled % np.uint64(BITMAP_BITS)
-            at = np.flatnonzero((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
-        for i in at.tolist():
+        wanted = np.ones(n, bool) if bitmap is None or width >= LEAST_WORDS else starts[:n] & ends[width - 1 :]
+        for i in np.flatnonzero(wanted & _known(rolled, bitmap)).tolist():
+            if held[i] and width < LEAST_WORDS:
+                continue
             filled = [split[j].strip(_OUTER).lower() for j in range(i, i + width) if slots[j + 1] > slots[j]] if held[i] else []
             yield i, int(rolled[i : i + 1].view(np.int64)[0]), filled
-            if bitmap is None and held[i]:
-                yield i, int(plain[i : i + 1].view(np.int64)[0]), []
+        for i in np.flatnonzero(wanted & (held > 0) & _known(plain, bitmap)).tolist():
+            yield i, int(plain[i : i + 1].view(np.int64)[0]), []
 
 
-def _windows(widths: list[int], bitmap: np.ndarray | None):
+def _windows(widths: Iterable[int] = (), bitmap: np.ndarray | None = None):
     schema = pa.schema([("node", pa.int64()), ("at", pa.int64()), ("window", pa.int64()), ("filled", pa.list_(pa.string()))])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,16 +221,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``consistent`` share of its placeholder values, plus ``node``.
 
     Items shorter than a window are found as a whole, those under
-    ``LEAST_WORDS`` words not at all. NULL, empty and blank
-    texts hold nothing and are found nowhere. Items without an id are
+    ``LEAST_WORDS`` words where they fill a line or sentence. NULL, empty and
+    blank texts hold nothing and are found nowhere. Items without an id are
     compared too; their ``item_id`` is NULL.
     """
     spark = docs.sparkSession
     ship_package(spark)
     items = benchmark.select(node_of(F.col("item_id"), F.col("text")).alias("node"), "text")
-    sizes = items.select(F.least(F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")), F.lit(WINDOW)).alias("n"))
-    widths = sorted({r.n for r in sizes.where(F.col("n") >= LEAST_WORDS).distinct().collect()} | {WINDOW})
-    known = saved(items.mapInArrow(_windows(widths, None), _SCHEMA), "benchmark")
+    known = saved(items.mapInArrow(_windows(), _SCHEMA), "benchmark")
+    # Short items have one window, so their words are counted like windows are made.
+    count = F.udf(lambda text: min(len((text or "").split()), WINDOW), "int")
+    widths = sorted({r.n for r in items.select(count("text").alias("n")).distinct().collect()} - {0})
     bit = F.pmod(F.shiftright("window", 0).cast("decimal(20,0)") + F.lit(str(2**64)).cast("decimal(20,0)"), F.lit(BITMAP_BITS)).cast("long")
     longs = known.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))

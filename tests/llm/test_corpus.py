@@ -143,6 +143,17 @@ def test_excerpts_of_13_words_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.find_leaks(docs, items).collect()) == [1, 2]
 
 
+def test_short_items_are_found_after_other_text(spark):
+    # Made-up questions.
+    docs = spark.createDataFrame([
+        (1, f"{prose(17, 30)} Question: What is the capital of Norway? {prose(18, 30)}"), (2, "Quiz\nWhat is the capital of Norway?"),
+        (3, f"{prose(17, 30)}\nWho wrote Hamlet?\n{prose(18, 30)}"), (4, f"{prose(17, 30)}. Who wrote Hamlet? {prose(18, 30)}"),
+        (5, f"{prose(17, 30)} who wrote Hamlet {prose(18, 30)}")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, "What is the capital of Norway?"), (11, "Who wrote Hamlet?")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect())
+    assert found == [(1, 10), (2, 10), (3, 11), (4, 11)]
+
+
 def test_main_text():
     html = ("<nav><a href=x>Menu</a></nav><article><h1>T &amp; U</h1><p>one <b>two</b><br>three<p>four</article>"
             "<div class='comments'>me too</div><footer>f</footer><script>var a='</p>'</script>")
