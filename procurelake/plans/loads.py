@@ -143,6 +143,7 @@ def incremental_load(lake: Lake, staged: DataFrame, transform, name: str,
                      max_files: int | None = None) -> DataFrame:
     """Load the files of ``staged`` (rows tagged by ``source_file``) that are
     not yet recorded as loaded, then record them; returns the loaded table.
+    Rows without a file name count as one file.
 
     1. The pending file list (recorded files removed) is written first, so
        the data write and the record use the same set.
@@ -156,14 +157,15 @@ def incremental_load(lake: Lake, staged: DataFrame, transform, name: str,
     data_path, loaded_path, pending_path = _incremental_paths(lake, name)
     done = loaded_files(spark, loaded_path).select("source_file")
     arriving = staged.select("source_file").distinct()
-    pending = arriving.join(done, "source_file", "left_anti")
+    same_file = F.col("a.source_file").eqNullSafe(F.col("b.source_file"))
+    pending = arriving.alias("a").join(done.alias("b"), same_file, "left_anti")
     if max_files is not None:
         pending = pending.orderBy("source_file").limit(max_files)
     sinks.write_parquet(pending, pending_path)
     pending = spark.read.parquet(pending_path)
 
     if pending.limit(1).count() > 0:
-        rows = transform(staged.join(pending, "source_file", "left_semi"))
+        rows = transform(staged.alias("a").join(pending.alias("b"), same_file, "left_semi"))
         keyed = rows.withColumn("file_key", F.xxhash64("source_file"))
         (keyed.hint("rebalance", "file_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_key").parquet(data_path))

@@ -96,6 +96,14 @@ def test_incremental_load_resumes_without_duplicates(spark, small_dir):
     assert again.count() == expected.count()
 
 
+def test_incremental_load_takes_rows_without_a_file_name_once(spark, small_dir):
+    lake = fresh_lake(spark, small_dir)
+    staged = lake.staged("order_lines").limit(40)
+    staged = staged.withColumn("source_file", F.when(F.monotonically_increasing_id() % 2 == 0, F.col("source_file")))
+    for _ in range(2):
+        assert loads.incremental_load(lake, staged, lambda df: apply_spec(df, ORDERS), "orders").count() == 40
+
+
 def test_partitioned_rewrite_touches_only_its_partitions(spark, small_dir):
     lake = fresh_lake(spark, small_dir)
     path = lake.path("silver", "orders_by_month")
