@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm import (
+    conversation_trie,
     decontamination,
     html_text,
+    language,
     mixing,
     near_dedup,
     personal_data,
@@ -23,11 +25,14 @@ from procurelake.llm import (
     token_files,
     toxicity,
     web_archive,
+    whitening,
 )
 from procurelake.session import saved, shared_root
 from procurelake.sources.tables import read_table
 
 HOLD_OUT = 5
+# One fold in four, this one, tests the languages.
+LANGUAGE_FOLDS, LANGUAGE_TEST = 4, 2
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -112,3 +117,24 @@ def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate component of each document, and whether it stays."""
     return near_dedup.near_duplicates(read_table(spark, source_dir, "documents")).drop("node")
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whitened coordinates of each vector along the strongest components."""
+    return whitening.whiten(read_table(spark, source_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of each document. One fold in four, by the id's checksum, is
+    held out of training."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS == LANGUAGE_TEST, F.lit(False))
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"), "score", "familiar")
+
+
+def conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First turns that conversations have in common, and what handling them
+    once saves."""
+    return conversation_trie.prefix_trie(read_table(spark, source_dir, "conversations"))
