@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def plain(name: str) -> str:
+    """The name without accents."""
+    return "".join(ch for ch in unicodedata.normalize("NFD", name) if not unicodedata.combining(ch))
+
+
 def fold(name: str) -> str:
-    decomposed = unicodedata.normalize("NFD", name)
-    plain = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return plain.lower().replace(" ", "").replace("_", "")
+    return plain(name).lower().replace(" ", "").replace("_", "")
 
 
 def conform_headers(df: DataFrame, canonical: tuple[str, ...] | list[str]) -> DataFrame:

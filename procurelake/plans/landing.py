@@ -4,10 +4,9 @@ Parquet."""
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -33,17 +32,16 @@ def raw_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, files = _landing(spark, source_dir)
     profile = sinks.write_and_read(spark, landing.file_profile(files),
                                    lake.path("audit", "raw_file_profile"))
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    sinks.write_csv_report(profile, lake.path("reports", f"raw_file_profile_{stamp}"))
+    sinks.write_csv_report(profile, sinks.stamped(lake.path("reports", "raw_file_profile"), "csv"))
     return profile
 
 
 def raw_schema_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every header column of every landed file, also written as a CSV report."""
+    """Every header column of every landed file, also written as a timestamped CSV report."""
     lake, files = _landing(spark, source_dir)
     catalog = sinks.write_and_read(spark, landing.schema_catalog(landing.probe_files(files)),
                                    lake.path("audit", "raw_schema_catalog"))
-    sinks.write_csv_report(catalog, lake.path("reports", "raw_schema_catalog"))
+    sinks.write_csv_report(catalog, sinks.stamped(lake.path("reports", "raw_schema_catalog"), "csv"))
     return catalog
 
 
@@ -60,6 +58,34 @@ def tender_schema_gate(spark: SparkSession, source_dir: str,
     return landing.schema_gate(landing.probe_files(files), expected_columns)
 
 
+def _write_tables(records: DataFrame, path: str, origin: dict[str, Column], partition_by: list[str],
+                  registry_null_tokens: bool = False) -> None:
+    """Write saved records as all-string tables, one for each layout, with
+    the columns ``origin`` beside the files' own."""
+
+    def write_layout(row: Row) -> None:
+        fields = [F.col("fields")[i] for i in range(len(row["names"]))]
+        if registry_null_tokens:
+            is_text = landing.extension(F.col("path")) == ".txt"
+            fields = [F.when(is_text, registry_na(f)).otherwise(f) for f in fields]
+        staged = records.filter((F.col("layout") == row["layout"]) & (F.col("row_index") >= 0)).select(
+            *[f.alias(name) for f, name in zip(fields, row["names"])], *[c.alias(name) for name, c in origin.items()])
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
+         .partitionBy(*partition_by).parquet(f"{path}/{row['layout']}"))
+
+    # One row per different header.
+    headers = records.filter(F.col("row_index") == landing.HEADER_ROW)
+    layouts = headers.groupBy("layout").agg(F.first("fields").alias("names")).collect()
+    with ThreadPoolExecutor(max_workers=STAGING_WRITERS) as pool:
+        list(pool.map(write_layout, layouts))
+
+
+def _saved_records(records: DataFrame, path: str) -> DataFrame:
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("compression", "zstd").partitionBy("layout").parquet(path))
+    return records.sparkSession.read.schema(landing.RECORD_SCHEMA).parquet(path)
+
+
 def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None = None,
                 registry_null_tokens: bool = False) -> DataFrame:
     """Stage raw files and return one status row per file.
@@ -75,52 +101,68 @@ def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None
     ``null`` or empty are staged as NULL, as the registry loader did.
     """
     spark = lake.spark
-    plan = landing.stage_plan(files)
-    if accepted_tender_width is not None:
-        rejected = (plan["dataset"] == "licitaciones") & (plan["status"] == "ok") & (
-            plan["header_width"] != accepted_tender_width)
-        plan = plan.withColumn("status", F.when(rejected, "rejected").otherwise(plan["status"]))
-    plan = sinks.write_and_read(spark, plan, lake.path("staging", "_plan"), "zstd")
-
-    ok = plan.filter(F.col("status") == "ok")
-    to_parse = landing.raw_files(files).join(ok.select("path"), "path", "left_semi")
-    records_path = lake.path("staging", "_records")
-    (landing.parse_files(to_parse).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .option("compression", "zstd").partitionBy("layout").parquet(records_path))
-    records = spark.read.schema(landing.RECORD_SCHEMA).parquet(records_path)
-
-    def write_layout(row) -> None:
-        fields = [F.col("fields")[i] for i in range(len(row["names"]))]
-        if registry_null_tokens:
-            is_text = landing.extension(F.col("path")) == ".txt"
-            fields = [F.when(is_text, registry_na(f)).otherwise(f) for f in fields]
-        staged = records.filter((F.col("layout") == row["layout"]) & (F.col("row_index") >= 0)).select(
-            *[f.alias(name) for f, name in zip(fields, row["names"])],
-            F.col("path").alias("source_path"),
-            landing.dataset(F.col("path")).alias("staged_dataset"),
-            landing.stem(F.col("path")).alias("staged_name"),
-        )
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
-         .partitionBy("staged_dataset", "staged_name").parquet(lake.path("staging", "tables", row["layout"])))
-
-    # One row per different header.
-    headers = records.filter(F.col("row_index") == landing.HEADER_ROW)
-    layouts = headers.groupBy("layout").agg(F.first("fields").alias("names")).collect()
-    with ThreadPoolExecutor(max_workers=STAGING_WRITERS) as pool:
-        list(pool.map(write_layout, layouts))
-
-    counts = records.groupBy("path", "layout").agg(
-        F.count_if(F.col("row_index") >= 0).alias("rows"),
-        F.max(F.when(F.col("row_index") == landing.HEADER_ROW, F.size("fields"))).alias("width"),
-    )
+    plan = sinks.write_and_read(spark, landing.stage_plan(files, accepted_tender_width),
+                                lake.path("staging", "_plan"), "zstd")
+    to_parse = landing.raw_files(files).join(plan.filter("status = 'ok'").select("path"), "path", "left_semi")
+    records = _saved_records(landing.parse_files(to_parse), lake.path("staging", "_records"))
+    _write_tables(records, lake.path("staging", "tables"), {
+        "source_path": F.col("path"),
+        "staged_dataset": landing.dataset(F.col("path")),
+        "staged_name": landing.stem(F.col("path")),
+    }, ["staged_dataset", "staged_name"], registry_null_tokens)
+
+    counts = _record_counts(records, "path", "layout")
     # A file that could be probed but not parsed has no header row.
-    status = F.when((F.col("status") == "ok") & F.col("width").isNull(), "failed").otherwise(F.col("status"))
+    status = F.when((F.col("status") == "ok") & F.col("columns").isNull(), "failed").otherwise(F.col("status"))
     return sinks.write_and_read(spark, plan.join(counts, "path", "left").select(
-        "path", "dataset", "output_name", status.alias("status"), "rows",
-        F.col("width").cast("int").alias("columns"), "layout",
+        "path", "dataset", "output_name", status.alias("status"), "rows", "columns", "layout",
     ), lake.path("staging", "_files"), "zstd")
 
 
+def _record_counts(records: DataFrame, *keys: str) -> DataFrame:
+    """Data records and header width of each text; NULL width without header."""
+    return records.groupBy(*keys).agg(
+        F.count_if(F.col("row_index") >= 0).alias("rows"),
+        F.max(F.when(F.col("row_index") == landing.HEADER_ROW, F.size("fields"))).cast("int").alias("columns"))
+
+
+def stage_zip_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage every CSV in every landed ZIP, not only the first, and return a
+    status row for each. A damaged one fails alone. ``staged_member`` reads
+    what is staged."""
+    lake, files = _landing(spark, source_dir)
+    archives = files.filter(landing.extension(F.col("path")) == ".zip")
+    records = _saved_records(landing.parse_members(archives), lake.path("staging_members", "_records"))
+    _write_tables(records, lake.path("staging_members", "tables"), {
+        "source_path": F.col("path"),
+        "source_member": F.col("member"),
+        "member_position": F.col("position"),
+    }, ["member_position"])
+    found = _record_counts(records, "path", "position", "member", "layout")
+    ok = F.col("columns").isNotNull()
+    return sinks.write_and_read(spark, found.select(
+        "path", "position", "member", F.when(ok, "ok").otherwise("failed").alias("status"),
+        F.when(ok, F.col("rows")).alias("rows"), "columns", "layout",
+    ), lake.path("staging_members", "_files"), "zstd").drop("layout")
+
+
+def staged_member(lake: Lake, path: str, position: int) -> DataFrame:
+    """All-string rows of one CSV of an archive, with their origin."""
+    spark = lake.spark
+    member = (F.col("path") == path) & (F.col("position") == position) & (F.col("status") == "ok")
+    found = spark.read.parquet(lake.path("staging_members", "_files")).filter(member).first()
+    if found is None:
+        raise LookupError(f"no CSV {position} is staged from {path}")
+    table = _read_strings(spark, lake.path("staging_members", "tables", found["layout"]))
+    return table.filter((F.col("source_path") == path) & (F.col("member_position") == str(position))).drop("member_position")
+
+
+def _read_strings(spark: SparkSession, path: str) -> DataFrame:
+    """A staged table. All strings: a name like 007 must not become a number."""
+    names = spark.read.parquet(path).columns
+    return spark.read.schema(StructType([StructField(c, StringType()) for c in names])).parquet(path)
+
+
 def staged_layouts(lake: Lake, dataset: str, output_name: str | None = None) -> list[DataFrame]:
     """Staged rows of a dataset, or of one of its tables: a DataFrame for
     each different header, with the path of each row's file."""
@@ -131,10 +173,7 @@ def staged_layouts(lake: Lake, dataset: str, output_name: str | None = None) ->
     files = spark.read.parquet(lake.path("staging", "_files")).filter(wanted)
     frames = []
     for row in files.select("layout").distinct().orderBy("layout").collect():
-        path = lake.path("staging", "tables", row["layout"])
-        # All strings: a name like 007 must not be read as a number.
-        names = spark.read.parquet(path).columns
-        df = spark.read.schema(StructType([StructField(c, StringType()) for c in names])).parquet(path)
+        df = _read_strings(spark, lake.path("staging", "tables", row["layout"]))
         df = df.filter(F.col("staged_dataset") == dataset)
         if output_name is not None:
             df = df.filter(F.col("staged_name") == output_name)

@@ -67,7 +67,8 @@ def raw_to_refined_refresh(spark: SparkSession, source_dir: str, force: bool = F
         report.append((layer, name, spark.read.parquet(path).count(), "kept" if kept else "built"))
 
     step("staging", "landed files", "orders", lake.path("staging", "_status"),
-         lambda: landing.stage_files(lake, lake.staged("landing_files"), tender_columns))
+         lambda: landing.stage_files(lake, lake.staged("landing_files"), tender_columns,
+                                     registry_null_tokens=True))
     status = spark.read.parquet(lake.path("staging", "_status"))
     report += [("staging", f"{r['status']} files", r["count"], "reported")
                for r in status.groupBy("status").count().orderBy("status").collect()]

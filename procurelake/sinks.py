@@ -9,6 +9,9 @@ over those folders, and views as temporary views.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +121,18 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def stamped(path: str, extension: str) -> str:
+    """A file name that carries the present time."""
+    return f"{path}_{dt.datetime.now(dt.timezone.utc):%Y%m%d_%H%M%S_%f}.{extension}"
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """Write a report as CSV with a header row (one file per partition)."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Write a report as one new CSV file of just this name, with a header
+    row."""
+    spark = df.sparkSession
+    parts = f"{path}-parts-{uuid.uuid4().hex}"
+    df.coalesce(1).write.option("header", "true").csv(parts)
+    fs, target = _fs_path(spark, path)
+    [part] = [p for p in list_children(spark, parts) if p.endswith(".csv")]
+    fs.rename(_fs_path(spark, part)[1], target)
+    fs.delete(_fs_path(spark, parts)[1], True)
