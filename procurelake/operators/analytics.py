@@ -52,16 +52,21 @@ def order_headers(fact_orders: DataFrame) -> DataFrame:
     )
 
 
+def _spelled_out(texts: list[Column]) -> Column:
+    """All texts in one, each with its length in front, so that different
+    rows differ; NULL is a dash."""
+    return F.concat(*(F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts))
+
+
 def duplicate_order_lines(order_lines: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Groups of order lines equal in every column but the source file, with
     at least two rows: the copies and the number of files they came in.
 
     Lines are grouped by a digest of their columns, each with its length in
     front, so that only the digest and the ids move between tasks."""
-    values = [F.coalesce(F.concat_ws(":", F.length(c), c), F.lit("-"))
-              for c in (F.col(f"`{n}`") for n in order_lines.columns if n != file_col)]
+    values = [F.col(f"`{n}`") for n in order_lines.columns if n != file_col]
     return (
-        order_lines.select("ID", "IDItem", file_col, F.sha2(F.concat(*values), 256).alias("digest"))
+        order_lines.select("ID", "IDItem", file_col, F.sha2(_spelled_out(values), 256).alias("digest"))
         .groupBy("ID", "IDItem", "digest")
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(file_col).alias("files"))
         .filter(F.col("copies") >= 2)
@@ -76,6 +81,17 @@ def dedup_lines(silver_orders: DataFrame, file_col: str = "source_file") -> Data
     return deduped.select(*silver_orders.columns)
 
 
+def distinct_lines(lines: DataFrame, columns: list[str], file_col: str = "source_file") -> DataFrame:
+    """Some columns of each group of copies, that is of rows equal in every
+    column but the source file. Copies meet by a digest of their columns, so
+    only that and ``columns`` move between tasks."""
+    number = lambda f: F.col(f"`{f.name}`") + F.lit(0.0)  # no negative zero
+    values = [number(f) if f.dataType.typeName() == "double" else F.col(f"`{f.name}`")
+              for f in lines.schema.fields if f.name != file_col]
+    digest = F.md5(_spelled_out([v.cast("string") for v in values]))
+    return lines.select(digest.alias("_digest"), *columns).dropDuplicates(["_digest"]).drop("_digest")
+
+
 def file_month_index(source_file: Column) -> Column:
     """year x 12 + month of the ``YYYY-MM`` in a file's name."""
     name = F.regexp_extract(source_file, "([^/]*)$", 1)

@@ -108,6 +108,20 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> D
     return spark.table(name)
 
 
+def publish_version(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``path`` and then point catalog
+    table ``name`` at it. Who reads the table meanwhile sees the whole old
+    one, whose folder stays. New columns need a new table, which is missing
+    for a moment."""
+    version = f"{path}/version-{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+    return register_table(spark, name, version)
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point catalog table ``name`` at an existing complete Parquet folder."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")

@@ -40,6 +40,13 @@ def rows_of(pdf: pd.DataFrame):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _same(a, b) -> bool:
+    """Equal, where two sums may be rounded to neighbouring numbers."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-11)
+    return a == b
+
+
 def assert_same(spark_df, duck_rel, check_columns=True):
     left = spark_df.toPandas()
     if hasattr(duck_rel, "toPandas"):
@@ -53,4 +60,4 @@ def assert_same(spark_df, duck_rel, check_columns=True):
     a, b = rows_of(left), rows_of(right)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert len(x) == len(y) and all(map(_same, x, y)), (x, y)

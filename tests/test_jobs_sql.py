@@ -5,7 +5,7 @@ import pytest
 
 from compare import assert_same
 from conftest import duck_for
-from procurelake.plans import analytics, audits, loads, refine, warehouse
+from procurelake.plans import analytics, audits, loads, market, refine, warehouse
 from procurelake.streaming import orders as order_streams
 
 JOBS = {
@@ -49,6 +49,8 @@ JOBS = {
     "region_alias_mapping": (audits.region_alias_mapping, audits.REGION_ALIAS_MAPPING_SQL),
     "silver_null_profile": (audits.silver_null_profile, audits.SILVER_NULL_PROFILE_SQL),
     "silver_orders_partitioned": (loads.silver_orders_partitioned, loads.SILVER_ORDERS_PARTITIONED_SQL),
+    "spend_dashboard_cube": (market.spend_dashboard_cube, market.SPEND_DASHBOARD_CUBE_SQL),
+    "order_supplier_as_of": (market.order_supplier_as_of, market.ORDER_SUPPLIER_AS_OF_SQL),
     "order_stream_monthly_counts": (order_streams.order_stream_monthly_counts,
                                     order_streams.ORDER_STREAM_MONTHLY_COUNTS_SQL),
 }

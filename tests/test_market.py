@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from procurelake.operators import market
+from procurelake.operators.analytics import dedup_lines, distinct_lines
 
 LINES = ("ID string, TotalNetoOC double, totalLineaNeto double, FechaCreacion timestamp_ntz, "
          "RutSucursal_cuerpo long, codigoProductoONU string")
@@ -97,3 +99,44 @@ def test_kpis(spark, lines):
     bids = spark.createDataFrame([("t", 1), ("t", 1), ("u", 1), ("u", 2), ("u", None), ("x", 3)], "id_licitacion string, rut_cuerpo long")
     assert rows(market.procurement_kpis(orders, tenders, bids)) == {
         (2024, 2, 1, 4, 12.0, 2, 0.5, 1.5, 0.5), (2023, None, None, None, None, 1, 0.0, None, None)}
+
+
+def test_segments_fit_as_well_as_the_best_of_ten_random_starts(spark):
+    random = np.random.default_rng(3)
+    centres = random.uniform(0, 9, (7, 3))
+    features = np.exp(centres[random.integers(0, 7, 400)] + random.normal(0, 0.4, (400, 3)))
+    rows = [(i, int(a), int(b), float(c)) for i, (a, b, c) in enumerate(features)]
+    rows += [(1000 + i, *rows[0][1:]) for i in range(30)] + [(2000, 1, 1, -5.0)]
+    sizes = spark.createDataFrame(rows, "supplier long, orders long, buyers long, spend double")
+    found = {r["supplier"]: r["segment"] for r in market.supplier_segments(sizes).collect()}
+    assert set(found.values()) == set(range(5)) and len({found[i] for i in (0, *range(1000, 1030))}) == 1
+    assert found == {r["supplier"]: r["segment"] for r in market.supplier_segments(sizes).collect()}
+    x = np.log1p(np.maximum([r[1:] for r in rows], 0))
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+
+    def cost(labels):
+        return sum(((x[labels == k] - x[labels == k].mean(axis=0)) ** 2).sum() for k in np.unique(labels))
+
+    def lloyd():
+        means = x[random.choice(len(x), 5, replace=False)]
+        for _ in range(60):
+            labels = ((x[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+            means = np.array([x[labels == k].mean(axis=0) if (labels == k).any() else means[k] for k in range(5)])
+        return cost(labels)
+
+    assert cost(np.array([found[r[0]] for r in rows])) <= 1.1 * min(lloyd() for _ in range(10))
+
+
+def test_few_sizes_have_segments_of_their_own(spark):
+    sizes = spark.createDataFrame([(1, 5, 1, 9.0), (2, 5, 1, 9.0), (3, 6, 1, 9.0)], "supplier long, orders long, buyers long, spend double")
+    found = {r["supplier"]: r["segment"] for r in market.supplier_segments(sizes).collect()}
+    assert found[1] == found[2] != found[3] and set(found.values()) == {0, 1}
+    assert market.supplier_segments(sizes.limit(0)).count() == 0
+
+
+def test_copies_are_dropped_by_a_digest(spark):
+    rows = [("a", 0.0, None, "f1"), ("a", -0.0, None, "f2"), ("a", None, "0.0", "f1"), ("a", 1.0, None, "f1")]
+    lines = spark.createDataFrame(rows, "ID string, x double, y string, source_file string")
+    found = distinct_lines(lines, ["ID", "x"])
+    assert sorted(found.collect(), key=str) == sorted([("a", 0.0), ("a", None), ("a", 1.0)], key=str)
+    assert dedup_lines(lines).count() == 3
