@@ -35,9 +35,11 @@ PREFIXES = (4, 5)
 # frequencies in toxic and other documents.
 LEAST_DOCS, LEAST_LIFT = 3, 4.0
 ROUNDS, STEP, DECAY = 100, 1.0, 1e-3
-# Log-odds of a sentence without known words: low enough for a text of
-# thousands of them to stay clean.
+# Log-odds of a sentence without known words.
 START = -11.0
+# A long text isn't toxic for its length: beyond so many sentences, each one
+# starts lower by the logarithm of their ratio.
+USUAL_SENTENCES = 200
 
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -129,16 +131,18 @@ def score_text(text: str, features: _Features) -> tuple[float, int | None, int |
     one is more likely toxic than not."""
     known = {w for w in set(_WORD.findall(text.lower())) if features[w]}
     clean, worst, found = 0.0, 0.0, (None, None)
-    base = float(np.log1p(-_sigmoid(np.array(START))))
+    n = 1 + len(_SENTENCE.findall(text))
+    lower = math.log(max(1, n / USUAL_SENTENCES))
+    base = -math.log1p(math.exp(START - lower))
     if not known:
-        return 1 - math.exp(base * (1 + len(_SENTENCE.findall(text)))), None, None
+        return 1 - math.exp(base * n), None, None
     for at, sentence in sentences(text):
         hits = known.intersection(_WORD.findall(sentence.lower()))
         if not hits:
             clean += base
             continue
         total = START + sum(float(features.weights[b]) for b in {b for w in hits for b in features[w]})
-        clean -= math.log1p(math.exp(min(total, 40)))
+        clean -= math.log1p(math.exp(min(total - lower, 40)))
         if total > worst:
             worst, found = total, (at, at + len(sentence))
     return 1 - math.exp(clean), *found
