@@ -99,11 +99,12 @@ def load_stream(lake: Lake, max_files_per_trigger: int | None = None) -> None:
 
 def shared_orders(lake: Lake) -> DataFrame:
     """The table as it is: silver order lines and which load wrote them."""
-    names = [*silver_orders(lake.staged("order_lines").limit(0)).columns, "loaded_by"]
+    empty = silver_orders(lake.staged("order_lines").limit(0)).withColumn("loaded_by", F.lit(None).cast("string"))
     path = _path(lake, "rows")
     if not sinks.path_exists(lake.spark, path):
-        return silver_orders(lake.staged("order_lines").limit(0)).withColumn("loaded_by", F.lit(None).cast("string"))
-    return lake.spark.read.parquet(path).select(*names)
+        return empty
+    # The folder may hold no file yet.
+    return lake.spark.read.schema(empty.schema.add("part", "string")).parquet(path).drop("part")
 
 
 def shared_order_table(spark: SparkSession, source_dir: str) -> DataFrame:
