@@ -2,12 +2,13 @@
 
 Emails, IP addresses, payment cards and international phone numbers follow
 from patterns and checks alone. Other values that may identify or let in a
-person (keys and passwords, national phone and identity numbers) are candidates
-that several weak labelers vote on: the value's form, words from a gazetteer
-before it, how the text introduces it, and its variety. Expectation
-maximisation over the votes of all candidates estimates how far each labeler
-can be trusted, without any labels, and a logistic classifier learns its
-verdicts from the candidates' features.
+person (keys and passwords, whatever a text says to be one, national phone,
+account and identity numbers, names after a title) are candidates that several
+weak labelers vote on: the value's form, words from a gazetteer before it, how
+the text introduces it, and its variety. Expectation maximisation over the
+votes of all candidates estimates how far each labeler can be trusted, without
+any labels, and a logistic classifier learns its verdicts from the candidates'
+features.
 
 Both models only need counts of the distinct vote and feature patterns. These
 are a few hundred rows at most, whatever the size of the corpus. All work on
@@ -32,16 +33,33 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-CANDIDATE = (r"(?<![A-Za-z0-9+.@-])(?:\(?[0-9]{3}\)?[ .-][0-9]{2,3}[ .-][0-9]{4}(?![A-Za-z0-9])"
-             r"|(?=[A-Za-z]{0,64}+[0-9])[A-Za-z0-9]{9,}+(?![@.-][A-Za-z0-9]))")
+# Values that may be private, for the labelers to judge.
+_NUMBER = r"\(?[0-9]{3}\)?[ .-][0-9]{2,3}[ .-][0-9]{4}(?![A-Za-z0-9])"
+_NATIONAL_NUMBER = r"(?![0-9]{1,2}[./-][0-9]{1,2}[./-][0-9])\(?0[0-9]{1,4}\)?(?:[ /-][0-9]{6,8}|(?:[ ./-][0-9]{2,4}){3,5})(?![A-Za-z0-9])"
+_ACCOUNT = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+_WEB_TOKEN = r"[A-Za-z0-9_-]{16,}+\.[A-Za-z0-9_-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+)?"
+_KEY = r"(?=[A-Za-z_-]*+[0-9])(?=[A-Za-z0-9_-]{9})[A-Za-z0-9]++(?:[_-]++[A-Za-z0-9]++)*+(?![@.][A-Za-z0-9])"
+# What a text says to be a secret, and names after a title. The value is the
+# group at the end.
+_SAID = (r"(?i:password|passwort|passwd|pwd|contraseña|mot de passe|secret|token|api[ _-]?key|clave|schlüssel|pin)"
+         r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"'<>,;]{4,200}+)")
+_TITLED = (r"(?<![\p{L}0-9])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señora?|Sra?|Mme|Monsieur|Madame)\.?\s"
+           r"(\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}+)")
+CANDIDATES = {
+    "private": rf"(?<![A-Za-z0-9+.@_-])(?:{_NUMBER}|{_NATIONAL_NUMBER}|{_ACCOUNT}|{_WEB_TOKEN}|{_KEY})",
+    "said": _SAID,
+    "titled": _TITLED,
+}
+TOLD = ("said", "titled")
 CONTEXT_CHARS = 24
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 _SECRET_WORDS = "passw|passwd|pwd|passwort|contraseña|mot de passe|token|secret|key|schlüssel|clave|credential|auth"
 _PERSON_WORDS = "phone|tel|call|fax|mobile|móvil|handy|ssn|social security|passport|pasaporte|ausweis|iban|konto|account"
+_TITLES = r"(?:mr|mrs|ms|dr|prof|herr|frau|señora?|sra?|mme|monsieur|madame)\.?\s$"
 _OTHER_WORDS = "order|invoice|version|isbn|page|item|part|model|build|commit|article|artikel"
 LABELERS = ("form", "gazetteer", "context", "variety")
-FEATURES = ("f_mixed", "f_long", "f_grouped", "f_word", "f_assigned")
+FEATURES = ("f_mixed", "f_long", "f_grouped", "f_word", "f_name", "f_assigned")
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -65,7 +83,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         lambda gap, value: F.struct(F.lit(kind).alias("kind"), F.length(gap).cast("long").alias("gap"),
                                     F.lower(F.right(gap, F.lit(CONTEXT_CHARS))).alias("before"), value.alias("value")))
     found = F.filter(found, lambda m: m["value"].isNotNull())
-    needs = F.contains(text, F.lit(NEEDS[kind])) if kind in NEEDS else text.rlike("[0-9]")
+    needs = F.contains(text, F.lit(NEEDS[kind])) if kind in NEEDS else F.lit(True) if kind in TOLD else text.rlike("[0-9]")
     return F.when(needs, found)
 
 
@@ -75,40 +93,49 @@ def find_spans(docs: DataFrame) -> DataFrame:
     ``value`` and the text ``before``. Positions count code points."""
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    found = [F.coalesce(_matches(F.col("text"), k, p), F.array()) for k, p in (PATTERNS | {"private": CANDIDATE}).items()]
+    found = [F.coalesce(_matches(F.col("text"), k, p), F.array()) for k, p in (PATTERNS | CANDIDATES).items()]
     rows = saved(texts.select("row", "doc_id", F.posexplode_outer(F.concat(*found)).alias("at", "m")).select(
         "row", "doc_id", "at", "m.*"), "matches")
     so_far = Window.partitionBy("row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
-    rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+    rows = rows.withColumn("end", end)
+    for kind in TOLD:
+        own, inner = F.col("kind") == kind, F.regexp_extract("value", CANDIDATES[kind], 1)
+        told = F.concat("before", F.lower(F.left("value", F.length("value") - F.length(inner))))
+        rows = rows.withColumns({"value": F.when(own, inner).otherwise(F.col("value")), "kind": F.when(own, "private").otherwise(F.col("kind")),
+                                 "before": F.when(own, F.right(told, F.lit(CONTEXT_CHARS))).otherwise(F.col("before"))})
+    rows = rows.withColumn("start", F.col("end") - F.length("value"))
     valid = F.coalesce(*(F.when(F.col("kind") == k, _valid(k, F.col("value"))) for k in PATTERNS), F.lit(True))
     return rows.withColumn("kind", F.when(valid, F.col("kind"))).select(
         "row", "doc_id", "kind", "start", "end", "value", "before")
 
 
 def _judged(spans: DataFrame) -> DataFrame:
-    """Candidates that overlap no pattern match, with votes and features."""
+    """Candidates that overlap no pattern match and no earlier or longer
+    candidate, with votes and features."""
     base_end = F.when(F.col("kind") != "private", F.col("end"))
     base_start = F.when(F.col("kind") != "private", F.col("start"))
-    before = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("row").orderBy(F.desc("start"), "end").rowsBetween(Window.unboundedPreceding, -1)
     alone = spans.where("kind IS NOT NULL").select(
         "*", F.max(base_end).over(before).alias("ended"), F.min(base_start).over(after).alias("starts")).where(
         "kind = 'private' AND coalesce(ended <= start, true) AND coalesce(starts >= end, true)")
+    alone = alone.withColumn("ended", F.max("end").over(before)).where("coalesce(ended <= start, true)")
     value, ctx = F.col("value"), F.col("before")
     vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
-    grouped, mixed = value.rlike("[ .-]"), value.rlike("[A-Za-z]")
-    secret, person = ctx.rlike(_SECRET_WORDS), ctx.rlike(_PERSON_WORDS)
+    mixed, name = value.rlike("[A-Za-z]"), value.rlike(r"^\p{Lu}[\p{L} -]+$")
+    grouped = value.rlike("[0-9][ ./-]") & (~mixed | value.rlike("^[A-Z]{2}[0-9]{2} "))
+    secret, person = ctx.rlike(_SECRET_WORDS), ctx.rlike(_PERSON_WORDS) | (name & ctx.rlike(_TITLES))
     assigned = ctx.rlike("[=:]\\s*[\"']?$")
     variety = F.size(F.array_distinct(F.split(value, "")))
     return alone.select(
         "row", "start", "end",
-        vote(grouped | (mixed & (F.length(value) >= 16)), ~mixed & ~grouped).alias("form"),
+        vote(grouped | name | (mixed & (F.length(value) >= 16)), ~mixed & ~grouped).alias("form"),
         vote(secret | person, ctx.rlike(_OTHER_WORDS)).alias("gazetteer"),
-        vote(assigned, ctx.rlike("[a-z,]\\s$")).alias("context"),
+        vote(assigned | (name & person), ctx.rlike("[a-z,]\\s$")).alias("context"),
         vote(variety >= 9, variety <= 5).alias("variety"),
         mixed.cast("int").alias("f_mixed"), (F.length(value) >= 16).cast("int").alias("f_long"),
-        grouped.cast("int").alias("f_grouped"), (secret | person).cast("int").alias("f_word"), assigned.cast("int").alias("f_assigned"))
+        grouped.cast("int").alias("f_grouped"), (secret | person).cast("int").alias("f_word"), name.cast("int").alias("f_name"), assigned.cast("int").alias("f_assigned"))
 
 
 def estimate(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:

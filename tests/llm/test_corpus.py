@@ -110,6 +110,13 @@ def test_toxicity_learns_from_document_labels():
     scores = np.array([toxicity.score_text(t, features)[0] for t in texts[300:]])
     assert (scores[1::2] > 0.5).all() and (scores[::2] < 0.5).all()
     assert toxicity.score_text("", features)[0] < 0.01
+    # Length alone makes no text toxic, with or without suspicious words.
+    weights[list(toxicity._Features()["harbour"])] = 1.5
+    features = toxicity._Features(weights)
+    for n in (100, 10_000, 100_000):
+        assert toxicity.score_text("All is well. " * n, features)[0] < 0.01
+        assert toxicity.score_text("The harbour is quiet. All is well. " * n, features)[0] < 0.5
+    assert toxicity.score_text("All is well. " * 1000 + "You nastyword. ", features)[0] > 0.5
 
 
 def test_leaks_with_new_numbers_are_found(spark):
