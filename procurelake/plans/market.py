@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelake import sinks
 from procurelake.lake import Lake
-from procurelake.operators import market
+from procurelake.operators import market, scoring
 from procurelake.operators.analytics import distinct_lines
 from procurelake.plans import sql_rules as _s
 from procurelake.plans.analytics import ORDER_LINES_DEDUP_SQL
@@ -87,6 +87,20 @@ def supplier_segments(spark: SparkSession, source_dir: str, segments: int = 5) -
     return sinks.write_and_read(spark, market.supplier_segments(sizes, segments), lake.path("refined", "supplier_segments"))
 
 
+def supplier_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers scored by participation, awards, orders and registry state."""
+    lake = Lake.open(spark, source_dir)
+    lines = distinct_lines(lake.silver_orders(), ["ID", "RutUnidadCompra_cuerpo", "RutSucursal_cuerpo", "totalLineaNeto"])
+    return scoring.supplier_scores(lake.silver_bidders(), market.supplier_sizes(lines), market.latest_listings(lake.silver_registry()))
+
+
+def award_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each bid is awarded, from what was known beforehand."""
+    lake = Lake.open(spark, source_dir)
+    bids = scoring.bid_features(lake.silver_bidders(), market.latest_listings(lake.silver_registry()))
+    return scoring.award_chances(sinks.write_and_read(spark, bids, lake.path("refined", "_bid_features")))
+
+
 # DuckDB statements of what the jobs above return, over the staged tables.
 SPEND_DASHBOARD_CUBE_SQL = f"""WITH lines AS (SELECT CAST(year(FechaCreacion) AS INT) AS year,
  CAST(month(FechaCreacion) AS INT) AS month, {_s.standardize_upper("upper(RegionUnidadCompra)")} AS region,
