@@ -8,11 +8,32 @@ quoted column name) and returns a SQL expression.
 
 from __future__ import annotations
 
-from procurelake.functions.regions import region_aliases
-from procurelake.functions.text import NULL_TOKENS, WHITESPACE
-
-WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
-TOKENS = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+# Written out here rather than taken from the jobs, so that a wrong value there
+# shows. Code points of white space; values that mean nothing.
+_SPACES = [*range(9, 14), *range(28, 33), 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+WS = " || ".join(f"chr({c})" for c in _SPACES)
+TOKENS = "'', 'NULL', 'NONE', 'NA', 'N/A', '-'"
+
+# Standard region names, and the other spellings of each.
+_REGIONS = {
+    "ARICA Y PARINACOTA": [],
+    "TARAPACA": ["REGIÓN DE TARAPACÁ"],
+    "ANTOFAGASTA": ["REGIÓN DE ANTOFAGASTA"],
+    "ATACAMA": ["REGIÓN DE ATACAMA"],
+    "COQUIMBO": ["REGIÓN DE COQUIMBO"],
+    "VALPARAISO": ["REGIÓN DE VALPARAÍSO"],
+    "METROPOLITANA": ["RM", "SANTIAGO", "METROPOLITANA DE SANTIAGO", "REGIÓN METROPOLITANA", "REGIÓN METROPOLITANA DE SANTIAGO"],
+    "OHIGGINS": ["REGIÓN DEL LIBERTADOR GENERAL BERNARDO OHIGGINS"],
+    "MAULE": ["REGIÓN DEL MAULE"],
+    "NUBLE": ["REGIÓN DE ÑUBLE"],
+    "BIOBIO": ["REGIÓN DEL BIOBÍO"],
+    "LA ARAUCANIA": ["REGIÓN DE LA ARAUCANÍA"],
+    "LOS RIOS": ["REGIÓN DE LOS RIOS"],
+    "LOS LAGOS": ["REGIÓN DE LOS LAGOS"],
+    "AYSEN": ["REGIÓN DE AYSÉN"],
+    "MAGALLANES": ["REGIÓN DE MAGALLANES Y LA ANTÁRTICA CHILENA"],
+}
+_ALIASES = [(alias, name) for name, others in _REGIONS.items() for alias in [name, *others]]
 
 
 def q(name: str) -> str:
@@ -127,12 +148,12 @@ def rut_join_key(x: str) -> str:
 
 
 def standardize_upper(key: str) -> str:
-    whens = " ".join(f"WHEN {lit(a)} THEN {lit(c)}" for a, c in region_aliases())
+    whens = " ".join(f"WHEN {lit(a)} THEN {lit(c)}" for a, c in _ALIASES)
     return f"(CASE {key} {whens} ELSE {key} END)"
 
 
 def region_matched(key: str) -> str:
-    keys = ", ".join(lit(a) for a, _ in region_aliases())
+    keys = ", ".join(lit(a) for a, _ in _ALIASES)
     return f"({key} IN ({keys}))"
 
 

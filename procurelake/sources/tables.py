@@ -30,26 +30,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(base_dir, name))
 
 
-def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "order_lines")
-
-
-def tender_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "tender_lines")
-
-
-def registry_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "registry_rows")
-
-
-def bidder_packed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "bidder_packed")
-
-
-def landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "landing_files")
-
-
 def read_parquet(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """One file, a folder or a glob as one table."""
     reader = spark.read
