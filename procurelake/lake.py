@@ -48,8 +48,6 @@ class Lake:
     spark: SparkSession
     source_dir: str
     root: str
-    # Table whose files all layers follow, instead of each source's own.
-    follows: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> "Lake":
@@ -62,8 +60,7 @@ class Lake:
         """Identity of the files that a layer of ``source`` comes from."""
         if source is None:
             return "none"
-        table = self.follows or STAGED_FOR[source]
-        return sinks.fingerprint(self.spark, tables.source_path(self.source_dir, table))
+        return sinks.fingerprint(self.spark, tables.source_path(self.source_dir, STAGED_FOR[source]))
 
     def is_current(self, source: str | None, path: str) -> bool:
         return sinks.is_complete(self.spark, path) and sinks.is_current(self.spark, path, self.inputs(source))

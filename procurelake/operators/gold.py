@@ -94,10 +94,12 @@ def dim_calendar(spark: SparkSession, start: dt.date = CALENDAR_START,
     )
 
 
-def conform_companies(silver_registry: DataFrame) -> DataFrame:
-    """Company dimension columns over every silver registry row (no key filter)."""
+def conform_companies(silver_registry: DataFrame, *carried: str) -> DataFrame:
+    """Company dimension columns over every silver registry row (no key
+    filter). ``carried`` columns come first, as they are, here and below."""
     s = silver_registry
     return s.select(
+        *carried,
         _up(s, "razon_social").alias("nombre_empresa"),
         F.trim(_col(s, "rut")).alias("rut"),
         _col(s, "rut_cuerpo", "long").alias("rut_cuerpo"),
@@ -114,16 +116,17 @@ def conform_companies(silver_registry: DataFrame) -> DataFrame:
     )
 
 
-def dim_companies(silver_registry: DataFrame) -> DataFrame:
+def dim_companies(silver_registry: DataFrame, *carried: str) -> DataFrame:
     """Company dimension; rows whose rut is shorter than 3 characters go."""
-    c = conform_companies(silver_registry)
+    c = conform_companies(silver_registry, *carried)
     return c.filter(key_is_usable(F.col("rut"), 3))
 
 
-def conform_bidders(silver_bidders: DataFrame) -> DataFrame:
+def conform_bidders(silver_bidders: DataFrame, *carried: str) -> DataFrame:
     """Bidder dimension columns over every silver bidder row (no key filter)."""
     s = silver_bidders
     return s.select(
+        *carried,
         F.trim(_col(s, "id_licitacion")).alias("id_licitacion"),
         F.trim(_up(s, "rut_raw")).alias("rut_oferente"),
         _col(s, "rut_cuerpo", "long").alias("rut_cuerpo"),
@@ -145,9 +148,9 @@ def conform_bidders(silver_bidders: DataFrame) -> DataFrame:
     )
 
 
-def dim_bidders(silver_bidders: DataFrame) -> DataFrame:
+def dim_bidders(silver_bidders: DataFrame, *carried: str) -> DataFrame:
     """Bidder dimension; rows whose bidder tax id is shorter than 3 go."""
-    return conform_bidders(silver_bidders).filter(key_is_usable(F.col("rut_oferente"), 3))
+    return conform_bidders(silver_bidders, *carried).filter(key_is_usable(F.col("rut_oferente"), 3))
 
 
 TENDER_DATES = ("FechaCreacion", "FechaCierre", "FechaPublicacion", "FechaAdjudicacion",
@@ -155,12 +158,12 @@ TENDER_DATES = ("FechaCreacion", "FechaCierre", "FechaPublicacion", "FechaAdjudi
                 "FechaActoAperturaEconomica")
 
 
-def fact_tenders(silver_tenders: DataFrame) -> DataFrame:
+def fact_tenders(silver_tenders: DataFrame, *carried: str) -> DataFrame:
     """Tender fact: one row per silver row with a tender code."""
     s = silver_tenders.filter(key_is_usable(F.col("CodigoExterno")))
     t, u, d = _trimmed(s), _upper(s), _double(s)
     return s.select(
-        t("CodigoExterno", "codigo_externo"), t("Codigo", "codigo"), t("Link", "link"),
+        *carried, t("CodigoExterno", "codigo_externo"), t("Codigo", "codigo"), t("Link", "link"),
         t("Nombre", "nombre"), t("Descripcion", "descripcion"),
         u("Estado", "estado"), u("CodigoEstado", "codigo_estado"), u("Tipo", "tipo"),
         u("TipoConvocatoria", "tipo_convocatoria"), u("NombreOrganismo", "organismo"),
@@ -184,12 +187,12 @@ def fact_tenders(silver_tenders: DataFrame) -> DataFrame:
 ORDER_DATES = ("FechaCreacion", "FechaEnvio", "FechaAceptacion", "FechaCancelacion")
 
 
-def fact_orders(silver_orders: DataFrame) -> DataFrame:
+def fact_orders(silver_orders: DataFrame, *carried: str) -> DataFrame:
     """Order fact: one row per silver order line with an order code."""
     s = silver_orders.filter(key_is_usable(F.col("ID")))
     t, u, d = _trimmed(s), _upper(s), _double(s)
     return s.select(
-        t("ID", "id_oc"), t("Codigo", "codigo"), t("Link", "link"), t("Nombre", "nombre"),
+        *carried, t("ID", "id_oc"), t("Codigo", "codigo"), t("Link", "link"), t("Nombre", "nombre"),
         u("Estado", "estado"), u("Tipo", "tipo"), u("codigoEstado", "codigo_estado"),
         u("EstadoProveedor", "estado_proveedor"),
         *[_col(s, name, "timestamp_ntz").alias(name) for name in ORDER_DATES],

@@ -14,6 +14,7 @@ from procurelake import sinks
 from procurelake.functions.text import registry_na
 from procurelake.lake import Lake
 from procurelake.operators import conform
+from procurelake.plans import by_file
 from procurelake.sources import landing
 
 # Header width of the tender exports handled here (105 in the full exports).
@@ -59,9 +60,10 @@ def tender_schema_gate(spark: SparkSession, source_dir: str,
 
 
 def _write_tables(records: DataFrame, path: str, origin: dict[str, Column], partition_by: list[str],
-                  registry_null_tokens: bool = False) -> None:
+                  registry_null_tokens: bool = False, replace: str = "static") -> None:
     """Write saved records as all-string tables, one for each layout, with
-    the columns ``origin`` beside the files' own."""
+    the columns ``origin`` beside the files' own. They replace whole tables,
+    or with ``dynamic`` only the partitions that they fall into."""
 
     def write_layout(row: Row) -> None:
         fields = [F.col("fields")[i] for i in range(len(row["names"]))]
@@ -70,7 +72,7 @@ def _write_tables(records: DataFrame, path: str, origin: dict[str, Column], part
             fields = [F.when(is_text, registry_na(f)).otherwise(f) for f in fields]
         staged = records.filter((F.col("layout") == row["layout"]) & (F.col("row_index") >= 0)).select(
             *[f.alias(name) for f, name in zip(fields, row["names"])], *[c.alias(name) for name, c in origin.items()])
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", replace).option("compression", "zstd")
          .partitionBy(*partition_by).parquet(f"{path}/{row['layout']}"))
 
     # One row per different header.
@@ -87,35 +89,49 @@ def _saved_records(records: DataFrame, path: str) -> DataFrame:
 
 
 def stage_files(lake: Lake, files: DataFrame, accepted_tender_width: int | None = None,
-                registry_null_tokens: bool = False) -> DataFrame:
+                registry_null_tokens: bool = False, force: bool = False) -> DataFrame:
     """Stage raw files and return one status row per file.
 
-    Records are parsed once and saved by layout (their file's column names).
+    Only files that haven't been staged yet are opened, or all with
+    ``force``. Their records are saved by layout (their file's column names).
     Each layout is then written by one job as zstd Parquet, partitioned by
-    dataset and output name, so the number of jobs follows the number of
-    different headers, not of files. ``staged_table`` reads one table; files
-    that share dataset and stem are in the same one.
+    dataset, output name and file, so the number of jobs follows the number
+    of different headers, not of files. ``staged_table`` reads one table;
+    files that share dataset and stem are in the same one.
     With ``accepted_tender_width``, tender files of another width are
     reported as 'rejected' and not staged. With ``registry_null_tokens``,
     values of registry text files that are exactly ``NA``, ``N/A``,
     ``null`` or empty are staged as NULL, as the registry loader did.
     """
     spark = lake.spark
-    plan = sinks.write_and_read(spark, landing.stage_plan(files, accepted_tender_width),
-                                lake.path("staging", "_plan"), "zstd")
-    to_parse = landing.raw_files(files).join(plan.filter("status = 'ok'").select("path"), "path", "left_semi")
-    records = _saved_records(landing.parse_files(to_parse), lake.path("staging", "_records"))
-    _write_tables(records, lake.path("staging", "tables"), {
-        "source_path": F.col("path"),
-        "staged_dataset": landing.dataset(F.col("path")),
-        "staged_name": landing.stem(F.col("path")),
-    }, ["staged_dataset", "staged_name"], registry_null_tokens)
-
-    counts = _record_counts(records, "path", "layout")
+    files = landing.raw_files(files).withColumn(by_file.KEY, by_file.file_key())
+    names = files.select("path", by_file.KEY)
+    # Values differ with the option, so what it stages is kept apart.
+    base = "staging/registry_nulls" if registry_null_tokens else "staging/plain"
+
+    def probe(new: DataFrame) -> DataFrame:
+        widths = landing.header_widths(files.join(new, by_file.KEY, "left_semi"))
+        return names.join(new, by_file.KEY, "left_semi").join(widths, "path")
+
+    def stage(new: DataFrame) -> DataFrame:
+        parsed = landing.parse_files(files.join(new, by_file.KEY, "left_semi"))
+        records = _saved_records(parsed, lake.path(base, "_records")).join(names, "path")
+        _write_tables(records, lake.path(base, "files"), {
+            "source_path": F.col("path"),
+            "staged_dataset": landing.dataset(F.col("path")),
+            "staged_name": landing.stem(F.col("path")),
+            by_file.KEY: F.col(by_file.KEY),
+        }, ["staged_dataset", "staged_name", by_file.KEY], registry_null_tokens, "dynamic")
+        return new.join(_record_counts(records, by_file.KEY, "layout"), by_file.KEY, "left")
+
+    widths = by_file.recorded(spark, lake.path(base, "_widths"), names, probe, force)
+    plan = sinks.write_and_read(spark, landing.staging_status(widths, accepted_tender_width),
+                                lake.path(base, "_plan"), "zstd")
+    counts = by_file.recorded(spark, lake.path(base, "_counts"), plan.filter("status = 'ok'"), stage, force)
     # A file that could be probed but not parsed has no header row.
     status = F.when((F.col("status") == "ok") & F.col("columns").isNull(), "failed").otherwise(F.col("status"))
-    return sinks.write_and_read(spark, plan.join(counts, "path", "left").select(
-        "path", "dataset", "output_name", status.alias("status"), "rows", "columns", "layout",
+    return sinks.write_and_read(spark, plan.join(counts, by_file.KEY, "left").select(
+        "path", "dataset", "output_name", status.alias("status"), "rows", "columns", "layout", F.lit(base).alias("base"), by_file.KEY,
     ), lake.path("staging", "_files"), "zstd")
 
 
@@ -163,31 +179,29 @@ def _read_strings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(StructType([StructField(c, StringType()) for c in names])).parquet(path)
 
 
-def staged_layouts(lake: Lake, dataset: str, output_name: str | None = None) -> list[DataFrame]:
-    """Staged rows of a dataset, or of one of its tables: a DataFrame for
-    each different header, with the path of each row's file."""
-    spark = lake.spark
-    wanted = (F.col("dataset") == dataset) & (F.col("rows") > 0)
-    if output_name is not None:
-        wanted &= F.col("output_name") == output_name
-    files = spark.read.parquet(lake.path("staging", "_files")).filter(wanted)
+def staged_files(lake: Lake, dataset: str) -> DataFrame:
+    """Status rows of the staged files of a dataset that have any rows."""
+    return lake.spark.read.parquet(lake.path("staging", "_files")).filter((F.col("dataset") == dataset) & (F.col("rows") > 0))
+
+
+def staged_layouts(lake: Lake, files: DataFrame) -> list[DataFrame]:
+    """Rows of some of the ``staged_files``: a DataFrame for each different
+    header, with path and key of each row's file."""
     frames = []
-    for row in files.select("layout").distinct().orderBy("layout").collect():
-        df = _read_strings(spark, lake.path("staging", "tables", row["layout"]))
-        df = df.filter(F.col("staged_dataset") == dataset)
-        if output_name is not None:
-            df = df.filter(F.col("staged_name") == output_name)
-        frames.append(df.drop("staged_dataset", "staged_name"))
+    for row in files.select("layout", "base").distinct().orderBy("layout").collect():
+        df = _read_strings(lake.spark, lake.path(row["base"], "files", row["layout"]))
+        frames.append(df.join(files.select(by_file.KEY), by_file.KEY, "left_semi")
+                      .select(*(F.col(f"`{c}`") for c in df.columns if c not in ("staged_dataset", "staged_name"))))
     return frames
 
 
 def staged_table(lake: Lake, dataset: str, output_name: str) -> DataFrame:
     """One staged table; columns that some of its files lack are NULL there."""
-    frames = staged_layouts(lake, dataset, output_name)
-    return conform.union_by_name(frames) if frames else lake.spark.createDataFrame([], "source_path string")
+    frames = staged_layouts(lake, staged_files(lake, dataset).filter(F.col("output_name") == output_name))
+    return conform.union_by_name(frames).drop(by_file.KEY) if frames else lake.spark.createDataFrame([], "source_path string")
 
 
 def stage_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage every landed CSV, ZIP and text file; failed files become rows."""
     lake, files = _landing(spark, source_dir)
-    return stage_files(lake, files).drop("layout")
+    return stage_files(lake, files).drop("layout", "base", by_file.KEY)

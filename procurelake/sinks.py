@@ -86,6 +86,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [str(st.getPath().toString()) for st in fs.listStatus(hpath)]
 
 
+def has_partition(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether ``path`` holds any partition by ``column``."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and any(
+        st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(hpath))
+
+
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy",
                   partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     writer = df.write.mode(mode).option("compression", compression)

@@ -241,6 +241,46 @@ def test_refresh_takes_new_files_and_rejects_drafts(spark):
     assert later["silver", "orders"] == (3, "built") and later["gold", "fact_ordenes_compra"] == (3, "built")
 
 
+def test_refresh_opens_and_writes_only_new_files(spark):
+    from procurelake.lake import Lake
+    from procurelake.plans import refresh
+    from procurelake.session import lake_root
+
+    def run(**options):
+        report = refresh.raw_to_refined_refresh(spark, folder, tender_columns=3, **options).collect()
+        return {r["object_name"]: (r["rows"], r["status"]) for r in report}
+
+    def partitions(*layer):
+        """Data files of each partition."""
+        found = {}
+        for base, _, names in os.walk(lake.path(*layer, "rows")):
+            if "file_key=" in base:
+                found[base] = sorted(n for n in names if n.endswith(".parquet"))
+        return found
+
+    year = "landing/batch-001/licitaciones/2024/"
+    archive = zip_bytes([("b.csv", "CodigoExterno;Codigo;Estado\nu;1;x\nv;1;x\n")])
+    files = {f"{year}a.csv": b"CodigoExterno;Codigo;Estado\nt;1;x\n", f"{year}b.zip": archive}
+    folder = _land(files)
+    assert run()["tenders"] == (3, "built")
+    lake = Lake(spark, folder, lake_root(spark, folder) + "/refresh")
+    silver, gold = partitions("silver_files", "tenders"), partitions("gold_files", "fact_licitaciones")
+    assert len(silver) == len(gold) == 2
+
+    # A CSV that lands late takes the place of its archive.
+    _land(files | {f"{year}b.csv": b"CodigoExterno;Codigo;Estado\nw;1;x\n"}, folder)
+    assert run()["tenders"] == (2, "built")
+    assert spark.read.parquet(lake.path("staging", "registry_nulls", "_counts_new")).count() == 1
+    for before, after in ((silver, partitions("silver_files", "tenders")), (gold, partitions("gold_files", "fact_licitaciones"))):
+        assert len(after) == 3 and before.items() <= after.items()
+    assert run()["fact_licitaciones"] == (2, "kept")
+
+    # Without the CSV the archive counts again, and nothing is written.
+    _land(files, folder)
+    assert run()["tenders"] == (3, "kept")
+    assert run(force=True)["tenders"] == (3, "built")
+
+
 def test_reports_follow_a_changed_source(spark, small_dir):
     from procurelake.plans import warehouse
 
