@@ -23,10 +23,10 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelake.llm.ids import id_of, node_of
+from procurelake.llm.ids import id_of, node_of, row_node
 from procurelake.session import saved, ship_package
 
 WINDOW = 8
@@ -82,7 +82,8 @@ def template_windows(text: str | None, words: _Words, widths: Iterable[int] = ()
     a whole text. Windows with fewer plain words than placeholders keep their
     words, as such templates are common. Those with placeholders are also
     given with their words: copies in capitals or after a heading have other
-    templates.
+    templates. Windows at the start of a line are also given as if it started a
+    sentence, since a heading before it has no full stop.
 
     With a bitmap, only windows that it has are given, of all ``widths``, and
     short ones only where they fill a line or sentence. Without one, windows
@@ -101,10 +102,14 @@ def template_windows(text: str | None, words: _Words, widths: Iterable[int] = ()
     if bitmap is None:
         widths = [min(len(split), WINDOW)]
     ends = starts = first
-    if min(widths, default=WINDOW) < LEAST_WORDS:
-        ends = (values & _ENDS) > 0
-        ends[np.cumsum([n for line in text.splitlines() if (n := len(line.split()))]) - 1] = True
-        starts = np.r_[True, ends[:-1]]
+    heads = np.empty(0, np.int64)
+    if bitmap is not None:
+        lines = np.cumsum([n for line in text.splitlines() if (n := len(line.split()))])
+        heads = lines[:-1][name[lines[:-1]]]
+        if min(widths, default=WINDOW) < LEAST_WORDS:
+            ends = (values & _ENDS) > 0
+            ends[lines - 1] = True
+            starts = np.r_[True, ends[:-1]]
     for width in widths:
         n = len(split) - width + 1
         if n < 1:
@@ -125,6 +130,14 @@ def template_windows(text: str | None, words: _Words, widths: Iterable[int] = ()
             yield i, int(rolled[i : i + 1].view(np.int64)[0]), filled
         for i in np.flatnonzero(wanted & (held > 0) & _known(plain, bitmap)).tolist():
             yield i, int(plain[i : i + 1].view(np.int64)[0]), []
+        at = heads[heads < n]
+        at = at[(held[at] > 1) & (width >= LEAST_WORDS)]
+        rolled = np.full(len(at), width, np.uint64)
+        for k in range(width):
+            rolled = (rolled ^ (rolled >> np.uint64(29))) * _STEP + (template if k else own)[at + k]
+        rolled ^= rolled >> np.uint64(32)
+        for i, window in zip(at[known := _known(rolled, bitmap)].tolist(), rolled[known].view(np.int64).tolist(), strict=True):
+            yield i, window, [split[j].strip(_OUTER).lower() for j in range(i + 1, i + width) if slots[j + 1] > slots[j]]
 
 
 def _windows(widths: Iterable[int] = (), bitmap: np.ndarray | None = None):
@@ -199,6 +212,12 @@ def best_match(hits: Iterable[tuple[int, int, list[str], list[str]]], windows: i
     return max((f for f in found if f[1] >= MIN_CONSISTENT), default=None)
 
 
+def _width(text: Column) -> Column:
+    """Words of an item's first window. Benchmarks are small, and the words are
+    counted like windows are made."""
+    return F.udf(lambda text: min(len((text or "").split()), WINDOW), "int")(text)
+
+
 _FOUND = "node long, item long, n_windows long, share double, consistent double"
 
 
@@ -223,15 +242,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Items shorter than a window are found as a whole, those under
     ``LEAST_WORDS`` words where they fill a line or sentence. NULL, empty and
     blank texts hold nothing and are found nowhere. Items without an id are
-    compared too; their ``item_id`` is NULL.
+    compared too; their ``item_id`` is NULL. Texts under one id count as one.
     """
     spark = docs.sparkSession
     ship_package(spark)
     items = benchmark.select(node_of(F.col("item_id"), F.col("text")).alias("node"), "text")
     known = saved(items.mapInArrow(_windows(), _SCHEMA), "benchmark")
-    # Short items have one window, so their words are counted like windows are made.
-    count = F.udf(lambda text: min(len((text or "").split()), WINDOW), "int")
-    widths = sorted({r.n for r in items.select(count("text").alias("n")).distinct().collect()} - {0})
+    widths = sorted({r.n for r in items.select(_width(F.col("text")).alias("n")).distinct().collect()} - {0})
     bit = F.pmod(F.shiftright("window", 0).cast("decimal(20,0)") + F.lit(str(2**64)).cast("decimal(20,0)"), F.lit(BITMAP_BITS)).cast("long")
     longs = known.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))
@@ -250,7 +267,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, as they were."""
-    leaked = saved(find_leaks(docs, benchmark).select(F.col("node").alias("leaked")).distinct(), "leaked")
-    own = node_of(F.col("d.doc_id"), F.col("d.text"))
+    """The rows of ``docs`` that hold no benchmark item, as they were. Items of
+    under ``LEAST_WORDS`` words, such as "Yes.", condemn no document."""
+    items = benchmark.where(_width(F.col("text")) >= LEAST_WORDS)
+    found = find_leaks(docs.select(row_node("doc_id", "text").alias("doc_id"), "text"), items)
+    leaked = saved(found.select(F.col("node").alias("leaked")).distinct(), "leaked")
+    own = row_node("d.doc_id", "d.text")
     return docs.alias("d").join(leaked.alias("l").hint("shuffle_hash"), own == F.col("l.leaked"), "left_anti")

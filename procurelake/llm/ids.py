@@ -15,6 +15,12 @@ def node_of(doc_id: Column, text: Column) -> Column:
     return F.coalesce(doc_id.cast("long"), F.lit(_UNNAMED) + F.pmod(F.xxhash64(text), F.lit(2**61)))
 
 
+def row_node(*columns: str) -> Column:
+    """A number made of the columns' values, below those for rows without an
+    id. Filters tell rows apart by it, as sources may number theirs alike."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 2)
+
+
 def id_of(node: Column) -> Column:
     """The id behind a node; NULL for rows without one."""
     return F.when(node < F.lit(_UNNAMED), node)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from procurelake.llm.ids import row_node
 from procurelake.session import saved
 
 WEIGHTS = (5, 2, 1)
@@ -100,9 +101,11 @@ def mix(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS) ->
 def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mix as documents: each row of ``docs`` as often as the mix starts
     on it, whole, so a source exceeds its target by less than one document.
-    Rows without words are left out; rows without an id are kept once."""
-    taken = mix(docs.where("doc_id IS NOT NULL"), seed).where("taken > 0")
-    times = taken.groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("times"))
-    again = docs.select(F.struct("*").alias("row")).join(times, F.col("row.doc_id") == F.col("doc_id"))
-    again = again.select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("pass")).select("row.*")
-    return again.unionByName(docs.where("doc_id IS NULL"))
+    Rows without words are left out. Rows with and without an id are mixed
+    alike; those that repeat id, source and text are taken equally often."""
+    own = row_node("doc_id", "source", "text")
+    taken = mix(docs.select(own.alias("doc_id"), "source", "text"), seed).where("taken > 0")
+    times = taken.groupBy(F.col("doc_id").alias("own")).agg(
+        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    again = docs.select(F.struct("*").alias("row"), own.alias("own")).join(times, "own")
+    return again.select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("pass")).select("row.*")

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelake.llm.ids import id_of, node_of
+from procurelake.llm.ids import id_of, node_of, row_node
 from procurelake.operators.components import connected_components
 from procurelake.session import saved, ship_package
 
@@ -230,14 +230,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document left of each component, all
-    columns as they were. Rows that repeat an id stay or go together; of those
-    that repeat both id and text, one stays."""
-    found = saved(near_duplicates(docs), "found")
-    own = node_of(F.col("d.doc_id"), F.col("d.text")) == F.col("f.node")
-    dropped = found.where("NOT kept").select("node").distinct()
+    """The rows of ``docs`` with one document left of each component, that with
+    the smallest id, all columns as they were. Different texts under one id, or without an id, are
+    different documents; of rows that repeat both id and text, one stays."""
+    node = row_node("doc_id", "text")
+    roots = near_duplicates(docs.select(node.alias("doc_id"), "text")).select("node", F.col("component_id").alias("root")).distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id")
+    found = saved(docs.select(node.alias("node"), order.alias("order")).join(roots, "node"), "found")
+    first = found.groupBy("root").agg(F.min(F.struct("order", "node")).alias("first")).select("first.node")
+    own = row_node("d.doc_id", "d.text") == F.col("f.node")
+    dropped = found.join(first, "node", "left_anti").select("node").distinct()
     left = docs.alias("d").join(dropped.alias("f").hint("shuffle_hash"), own, "left_anti")
-    again = saved(found.where("kept").groupBy("node").count().where("count > 1").select("node"), "repeated").alias("f")
+    again = saved(found.join(first, "node", "left_semi").groupBy("node").count().where("count > 1").select("node"), "repeated").alias("f")
     if again.isEmpty():
         return left
     return left.alias("d").join(again, own, "left_anti").unionByName(

@@ -25,28 +25,23 @@ import re
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from procurelake.session import saved, ship_package
 
 CAPTURES_PER_BLOCK = 1000
 BYTES_PER_FILE = 256 * 2**20
+# Compressed bytes that one task reads back, at most about.
+BYTES_PER_READ = 128 * 2**20
 
 
 def sha1_base32(payload: str) -> str:
     return base64.b32encode(hashlib.sha1(payload.encode()).digest()).decode()
 
 
-@F.pandas_udf(StringType())
-def _digest(payloads: pd.Series) -> pd.Series:
-    return payloads.map(sha1_base32)
-
-
 def url_key(url: Column) -> Column:
     """Reversed host, then path and query, in lower case: pages of one site
     and its subdomains sort together. Empty for NULL."""
@@ -65,7 +60,7 @@ def _record(row: dict, date: str) -> bytes:
     payload = b"" if row["revisit"] else row["payload"].encode()
     head = {"WARC-Type": "revisit" if row["revisit"] else "response", "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
             "WARC-Date": date, "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", " ", row["url"] or ""),
-            "WARC-Payload-Digest": f"sha1:{row['digest']}"}
+            "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(row['digest'])).decode()}"}
     if row["revisit"]:
         head |= {"WARC-Refers-To": f"<urn:page:{row['first_id']}>",
                  "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
@@ -85,15 +80,24 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
     """Write ``pages`` as WARC files under ``path`` and return their captures:
     ``url``, ``path``, ``at`` and ``bytes``. NULL html is an empty payload.
     Payloads under ``min_revisit_bytes`` are never revisited. Rows that also
-    repeat the page id and url of a response are responses too."""
+    repeat the page id and url of a response are responses too.
+
+    Roles are decided on ids and digests alone. Payloads move by digest, page
+    id and url together, so copies of one payload spread over all tasks."""
     ship_package(pages.sparkSession)
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("payload"))
-    rows = rows.withColumn("digest", _digest("payload"))
-    order = F.struct(F.col("page_id").isNull(), "page_id", "url")
-    first = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.min(order).alias("first"))
-    rows = rows.join(first, "digest", "left").select(
-        "page_id", "url", "payload", "digest", F.col("first.page_id").alias("first_id"),
-        F.coalesce(order != F.col("first"), F.lit(False)).alias("revisit"))
+    payload = F.coalesce("html", F.lit(""))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"),
+                        (F.octet_length(payload) >= min_revisit_bytes).alias("shared"))
+    roles = saved(rows.drop("payload"), "digests").where("shared")
+    first = saved(roles.groupBy("digest").agg(F.min(F.struct(F.col("page_id").isNull(), "page_id", "url")).alias("first"))
+                  .select("digest", F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url")), "responses")
+    is_first = F.col("page_id").eqNullSafe(F.col("first_id")) & F.col("url").eqNullSafe(F.col("first_url"))
+    no_first = F.lit(None).cast("long").alias("first_id")
+    columns = ["page_id", "url", "payload", "digest", "first_id", "revisit"]
+    responses = rows.alias("r").join(first.alias("f"), (F.col("r.digest") == F.col("f.digest")) & is_first, "left_semi")
+    responses = responses.unionByName(rows.where("NOT shared")).select("*", no_first, F.lit(False).alias("revisit"))
+    revisits = roles.join(first, "digest").where(~is_first).select("*", F.lit("").alias("payload"), F.lit(True).alias("revisit"))
+    rows = responses.select(columns).union(revisits.select(columns))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = open_path(path)
@@ -121,15 +125,16 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lines: list[tuple[str, str]] = []
+    lines: list[tuple[str, str, int]] = []
 
-    def block(part: list[tuple[str, str]]) -> pa.RecordBatch:
-        packed = gzip.compress("\n".join(line for _, line in part).encode(), 6)
-        return pa.RecordBatch.from_pydict({"first_key": [part[0][0]], "last_key": [part[-1][0]], "captures": [len(part)], "block": [packed]})
+    def block(part: list[tuple[str, str, int]]) -> pa.RecordBatch:
+        packed = gzip.compress("\n".join(line for _, line, _ in part).encode(), 6)
+        return pa.RecordBatch.from_pydict({"first_key": [part[0][0]], "last_key": [part[-1][0]], "captures": [len(part)],
+                                           "bytes": [sum(size for _, _, size in part)], "block": [packed]})
 
     for batch in batches:
         for row in batch.to_pylist():
-            lines.append((row["key"], json.dumps([row["key"], row["url"], row["path"], row["at"], row["bytes"]])))
+            lines.append((row["key"], json.dumps([row["key"], row["url"], row["path"], row["at"], row["bytes"]]), row["bytes"]))
         while len(lines) >= CAPTURES_PER_BLOCK:
             yield block(lines[:CAPTURES_PER_BLOCK])
             del lines[:CAPTURES_PER_BLOCK]
@@ -141,7 +146,7 @@ def write_index(captures: DataFrame, path: str) -> None:
     """Index the captures that ``write_archives`` returned."""
     keyed = captures.select(url_key(F.col("url")).alias("key"), "*")
     keyed.repartitionByRange("key", "path", "at").sortWithinPartitions("key", "path", "at").mapInArrow(
-        _blocks, "first_key string, last_key string, captures long, block binary").write.parquet(path)
+        _blocks, "first_key string, last_key string, captures long, bytes long, block binary").write.parquet(path)
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,10 +182,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_captures(spark: SparkSession, index: str) -> DataFrame:
-    """All captures of an index with their payloads (empty for revisits)."""
+    """All captures of an index with their payloads (empty for revisits). The
+    number of reading tasks follows the archives' bytes, not the index's."""
     ship_package(spark)
+    size = spark.read.parquet(index).agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_READ))
     found = spark.read.parquet(index).select("block").mapInArrow(_entries, "path string, at long, bytes long")
-    return found.repartitionByRange("path", "at").sortWithinPartitions("path", "at").mapInArrow(
+    return found.repartitionByRange(tasks, "path", "at").sortWithinPartitions("path", "at").mapInArrow(
         _read, "page_id long, record_type string, payload_digest string, refers_to long, url string, payload string")
 
 

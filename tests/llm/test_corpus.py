@@ -161,6 +161,17 @@ def test_short_items_are_found_after_other_text(spark):
     assert found == [(1, 10), (2, 10), (3, 11), (4, 11)]
 
 
+def test_short_items_with_new_numbers_are_found_after_a_heading(spark):
+    # Made-up question and answer.
+    docs = spark.createDataFrame([(1, f"{prose(17, 30)}\nExercise\nHow many legs do 9 spiders have?\n{prose(18, 30)}"),
+                                  (2, f"{prose(19, 30)}\nYes.\n{prose(20, 30)}"), (2, prose(21, 40))], "doc_id long, text string")
+    items = spark.createDataFrame([(10, "How many legs do 12 spiders have?"), (11, "Yes.")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect())
+    assert found == [(1, 10), (2, 11)]
+    # An answer of one word condemns no document.
+    assert [r.doc_id for r in decontamination.without_leaks(docs, items).collect()] == [2, 2]
+
+
 def test_main_text():
     html = ("<nav><a href=x>Menu</a></nav><article><h1>T &amp; U</h1><p>one <b>two</b><br>three<p>four</article>"
             "<div class='comments'>me too</div><footer>f</footer><script>var a='</p>'</script>")
@@ -198,6 +209,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert web_archive.lookup(spark, f"{tmp_path}/i", "http://none.org/") == []
 
 
+def test_many_copies_are_read_back_by_several_tasks(spark, tmp_path):
+    copies = spark.range(400).select(F.col("id").alias("page_id"), F.concat(F.lit("http://a.org/"), "id").alias("url"),
+                                     F.when(F.col("id") % 4 > 0, "<p>not found").otherwise(F.concat(F.lit("<p>"), "id")).alias("html"))
+    web_archive.write_index(web_archive.write_archives(copies, f"{tmp_path}/w", "2024-01-01T00:00:00Z"), f"{tmp_path}/i")
+    read = web_archive.read_captures(spark, f"{tmp_path}/i").withColumn("task", F.spark_partition_id()).collect()
+    assert {r.page_id: (r.record_type, r.refers_to) for r in read} == {
+        i: ("revisit", 1) if i % 4 and i > 1 else ("response", None) for i in range(400)}
+    assert len({r.task for r in read}) > 1
+
+
 def test_pieces_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = token_files.Encoder(json.dumps(json.load(open(path, encoding="utf-8"))))

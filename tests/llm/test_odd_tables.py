@@ -70,8 +70,8 @@ def test_one_result_for_each_row(odd, tmp_path, name):
 def test_filters_leave_rows_as_they_were(odd, items):
     kept = {
         "quality": (repetition.passing_documents(odd), [4, 4, 5]),
-        "near-duplicates": (near_dedup.without_near_duplicates(odd), [-6, 1, 2, 3, 4, None, None]),
-        "leaks": (decontamination.without_leaks(odd, items), [-6, 1, 2, 3, None, None]),
+        "near-duplicates": (near_dedup.without_near_duplicates(odd), [-6, 1, 2, 3, 4, 5, None, None]),
+        "leaks": (decontamination.without_leaks(odd, items), [-6, 1, 2, 3, 5, None, None]),
         "mix": (mixing.mixed_documents(odd), None),
     }
     for name, (rows, ids) in kept.items():
@@ -88,6 +88,20 @@ def test_filters_leave_rows_as_they_were(odd, items):
     assert decontamination.without_leaks(odd, items.limit(0)).count() == len(ROWS)
 
 
+def test_one_of_each_group_stays_whatever_the_ids(odd):
+    texts = [r.text for r in near_dedup.without_near_duplicates(odd).collect()]
+    assert sum((t or "").lower() == LONG for t in texts) == 1
+    assert len(texts) == 8 and "one word more" in texts
+
+
+def test_mix_takes_rows_without_ids(spark):
+    rows = [(None, f"{i} " + "word " * 9, "a" if i < 300 else "b") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.source: r["count"] for r in mixing.mixed_documents(docs).groupBy("source").count().collect()}
+    # 5 and 2 parts of 600 documents' words, the last document whole.
+    assert taken == {"a": 429, "b": 172}
+
+
 def test_pages(spark, tmp_path):
     pages = spark.createDataFrame(
         [(None, None, None), (1, "http://a.org", None), (1, "http://a.org", None), (2, None, "<p>x"), (3, "no url", "<p>x"), (4, "http://b.org", "")],
