@@ -19,6 +19,14 @@ def fresh(spark, folder):
     return Lake(spark, folder, folder + "/unused-root-for-plans")
 
 
+def test_silver_typing_runs_in_methods_that_the_jvm_compiles(spark, small_dir, capsys):
+    lake = fresh(spark, small_dir)
+    for source in ("registry", "bidders", "orders", "tenders"):
+        lake.silver_from_staged(source).explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8000, source
+
+
 def test_silver_typing_is_one_stage_without_python(spark, small_dir):
     from procurelake.operators import silver
     lake = fresh(spark, small_dir)
