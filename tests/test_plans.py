@@ -82,3 +82,8 @@ def test_no_nested_loop_or_cartesian_join(spark, small_dir, job):
 def test_calendar_join_is_broadcast(spark, small_dir):
     plan = plan_of(analytics.orders_by_month(spark, small_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_typing_is_one_projection(spark, small_dir):
+    plan = plan_of(fresh(spark, small_dir).silver_from_staged("orders"))
+    assert len(re.findall(r"\bProject\b", plan)) == 1
