@@ -140,3 +140,10 @@ def test_copies_are_dropped_by_a_digest(spark):
     found = distinct_lines(lines, ["ID", "x"])
     assert sorted(found.collect(), key=str) == sorted([("a", 0.0), ("a", None), ("a", 1.0)], key=str)
     assert dedup_lines(lines).count() == 3
+
+
+def test_lines_that_differ_in_where_a_value_is_missing_are_no_copies(spark):
+    lines = spark.createDataFrame([("a", None, 0.0, "f1"), (None, "a", 0.0, "f1"), ("a", None, -0.0, "f2")],
+                                  "ID string, IDItem string, cantidad double, source_file string")
+    found = distinct_lines(lines, ["ID", "IDItem"]).collect()
+    assert sorted(map(str, map(tuple, found))) == ["('a', None)", "(None, 'a')"]

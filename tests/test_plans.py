@@ -6,6 +6,8 @@ import re
 import pytest
 
 from procurelake.lake import Lake
+from procurelake.operators import market
+from procurelake.operators.analytics import distinct_lines
 from procurelake.plans import analytics, refine, warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
@@ -87,3 +89,14 @@ def test_calendar_join_is_broadcast(spark, small_dir):
 def test_typing_is_one_projection(spark, small_dir):
     plan = plan_of(fresh(spark, small_dir).silver_from_staged("orders"))
     assert len(re.findall(r"\bProject\b", plan)) == 1
+
+
+def test_copies_meet_by_hashes_of_typed_values(spark, small_dir):
+    lines = fresh(spark, small_dir).silver_from_staged("orders")
+    plan = plan_of(distinct_lines(lines, ["ID"]))
+    assert "md5" not in plan and "xxhash64" in plan
+
+
+def test_spend_cube_repeats_rows_for_its_levels_only(spark, small_dir):
+    lines = fresh(spark, small_dir).silver_from_staged("orders")
+    assert len(re.findall(r"\bExpand\b", plan_of(market.spend_cube(lines)))) == 1
