@@ -209,3 +209,10 @@ def test_legacy_region_rows_duplicate_canonical_names(spark):
     assert {r["region"] for r in rows if r["id"] == 1} == {"METROPOLITANA"}
     assert [r["region"] for r in rows if r["id"] == 5] == ["VALPARAÍSO"]
     assert [r["region"] for r in rows if r["id"] == 6] == [None]
+
+
+def test_tax_ids_before_a_line_break_are_typed(spark):
+    from procurelake.functions.typing import type_table
+    raw = spark.createDataFrame([("76.123.456-7\n",), ("76123456-K",)], "rut string")
+    typed = type_table(raw, [("body", "rut", "rut_body"), ("dv", "rut", "rut_dv")])
+    assert sorted(map(tuple, typed.collect())) == [(76123456, "7"), (76123456, "K")]
