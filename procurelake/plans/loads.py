@@ -61,23 +61,23 @@ def silver_report(lake: Lake) -> DataFrame:
     return lake.spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def build_silver(lake: Lake, force: bool = False) -> None:
-    """Write every silver output that is not complete or whose staged files
-    changed (all of them with ``force``).
+def build_silver_output(lake: Lake, source: str, force: bool = False) -> None:
+    """Write one silver output unless it is complete and its staged files
+    haven't changed (in any case with ``force``).
 
     An output is always written whole with overwrite, never appended to, so
     a stop mid-write leaves no commit marker and the next run rebuilds it.
     """
-    pending = [source for source in SILVER_OUTPUTS
-               if force or output_status(lake.spark, lake.path("silver", source))[0] != "OK"
-               or not lake.is_current(source, lake.path("silver", source))]
+    path = lake.path("silver", source)
+    if force or output_status(lake.spark, path)[0] != "OK" or not lake.is_current(source, path):
+        lake.write_layer(source, path, lambda: lake.silver_from_staged(source))
 
-    def write(source: str) -> None:
-        lake.write_layer(source, lake.path("silver", source), lambda: lake.silver_from_staged(source))
 
-    # The outputs are independent, so they are written by concurrent jobs.
-    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
-        list(pool.map(write, pending))
+def build_silver(lake: Lake, force: bool = False) -> None:
+    """Write every silver output that needs it (all of them with ``force``).
+    They are independent, so they are written by concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=len(SILVER_OUTPUTS)) as pool:
+        list(pool.map(lambda source: build_silver_output(lake, source, force), SILVER_OUTPUTS))
 
 
 def silver_build_resumable(spark: SparkSession, source_dir: str, force: bool = False) -> DataFrame:

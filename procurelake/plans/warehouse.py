@@ -101,22 +101,22 @@ def warehouse_build(spark: SparkSession, source_dir: str, force: bool = False) -
     unless ``force``; the order fact is always rebuilt. Counts come from the
     published files' metadata.
     """
-    from procurelake.plans.loads import build_silver
+    from procurelake.plans.loads import build_silver_output
 
     lake = Lake.open(spark, source_dir)
-    build_silver(lake, force)
 
-    to_build = [table for table, name in GOLD_TABLES.items()
-                if force or table == "orders" or not lake.is_current(GOLD_SOURCES.get(table), lake.path("gold", name))]
-
-    def write(table: str) -> None:
-        lake.write_layer(GOLD_SOURCES.get(table), lake.path("gold", GOLD_TABLES[table]),
-                         lambda: lake.derive_gold(table))
-
-    # Gold tables are independent: their files are written by concurrent
-    # jobs, then each is registered in the catalog one after another.
-    with ThreadPoolExecutor(max_workers=max(1, len(to_build))) as pool:
-        list(pool.map(write, to_build))
+    def build(table: str) -> None:
+        source, path = GOLD_SOURCES.get(table), lake.path("gold", GOLD_TABLES[table])
+        if source is not None:
+            build_silver_output(lake, source, force)
+        if force or table == "orders" or not lake.is_current(source, path):
+            lake.write_layer(source, path, lambda: lake.derive_gold(table))
+
+    # Each gold table needs only its own silver table, so it is written as soon
+    # as that one is there, while others are still being typed. Then each is
+    # registered in the catalog one after another.
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        list(pool.map(build, GOLD_TABLES))
     rows = []
     for table, name in GOLD_TABLES.items():
         published = sinks.register_table(spark, name, lake.path("gold", name))

@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from compare import assert_same
 from procurelake import sinks
 from procurelake.lake import Lake
 from procurelake.operators.silver import ORDERS, apply_spec
-from procurelake.plans import analytics, loads
+from procurelake.plans import analytics, loads, warehouse
 from procurelake.sources import tables
 from procurelake.streaming import orders as streams
 
@@ -46,6 +47,35 @@ def test_resumable_build_reports_and_rebuilds(spark, small_dir):
     assert spark.read.parquet(lake.path("silver", "orders")).count() == expected["orders"]
 
 
+def test_gold_table_needs_only_its_own_silver_table(spark, small_dir, tmp_path, monkeypatch):
+    for name in tables.SOURCE_TABLES:
+        shutil.copy(tables.source_path(small_dir, name), tmp_path)
+    companies = Lake.open(spark, str(tmp_path)).path("gold", "dim_sii_empresas")
+    typed, seen = Lake.silver_from_staged, []
+
+    def slow_orders(lake, source):
+        if source == "orders":
+            end = time.monotonic() + 60
+            while not sinks.is_complete(spark, companies) and time.monotonic() < end:
+                time.sleep(0.1)
+            seen.append(sinks.is_complete(spark, companies))
+        return typed(lake, source)
+
+    monkeypatch.setattr(Lake, "silver_from_staged", slow_orders)
+    rows = {r["table_name"]: r["rows"] for r in warehouse.warehouse_build(spark, str(tmp_path)).collect()}
+    assert seen == [True]
+    assert rows["fact_ordenes_compra"] > 0 and rows["dim_sii_empresas"] > 0
+
+
+def test_only_short_lists_of_values_get_a_dictionary(spark, tmp_path):
+    rows = spark.range(0, 20000, 1, 1).selectExpr("concat('Sociedad Comercial Proveedor ', id % 4000) AS name",
+                                                  "concat('Estado ', id % 9) AS status")
+    sinks.write_parquet(rows, str(tmp_path / "t"))
+    [part] = (tmp_path / "t").glob("*.parquet")
+    columns = pq.ParquetFile(part).metadata.row_group(0)
+    assert [columns.column(i).has_dictionary_page for i in (0, 1)] == [False, True]
+
+
 def test_reconciliation_reports_a_lost_row(spark, small_dir):
     lake = fresh_lake(spark, small_dir)
     loads.build_silver(lake)
